@@ -162,3 +162,16 @@ __all__ = [
     "label_history",
     "train_on_confirmed_labels",
 ]
+
+
+# ----------------------------------------------------------- reference SQL
+# DuckDB statement over the tables registered as views under their own
+# names; the tests compare the job above with it.
+
+LABEL_HISTORY_SQL = """
+WITH u AS (SELECT DISTINCT ON (update_id) * FROM diagnosis_updates)
+SELECT record_id, update_id, diagnosis, confirmed_at AS valid_from,
+  lead(confirmed_at) OVER (PARTITION BY record_id ORDER BY confirmed_at, update_id) AS valid_to,
+  lead(confirmed_at) OVER (PARTITION BY record_id ORDER BY confirmed_at, update_id) IS NULL AS is_current
+FROM u
+"""

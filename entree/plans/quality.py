@@ -208,3 +208,74 @@ def approx_samples_by_site(spark: SparkSession, base_dir: str, relative_error: f
         F.approx_count_distinct("record_id", relative_error).alias("n_samples_approx"),
     )
 
+
+
+# ----------------------------------------------------------- reference SQL
+# DuckDB statements over the tables registered as views under their own
+# names; the tests compare the jobs above with them.
+
+_FINITE = " AND ".join(f"coalesce(isfinite({c}), false)" for c in FEATURE_NAMES)
+_BUCKET = "CAST(('0x' || substr(md5('42:' || CAST(record_id AS VARCHAR)), 1, 8)) AS BIGINT) % 10000"
+_LABEL = "CAST(CASE WHEN diagnosis = 'M' THEN 1 ELSE 0 END AS INTEGER)"
+_VALID = f"SELECT *, {_LABEL} AS label FROM fna_records WHERE diagnosis IS NOT NULL AND {_FINITE}"
+_ENTROPY = (
+    "CASE WHEN pos > 0 AND neg > 0 THEN -(pos / (pos + neg) * log2(pos / (pos + neg)) "
+    "+ neg / (pos + neg) * log2(neg / (pos + neg))) ELSE 0.0 END"
+)
+
+TRAIN_TEST_SPLIT_SQL = f"SELECT record_id, loaded_at, {_BUCKET} < 7000 AS is_train FROM fna_records"
+VALID_ROWS_SQL = f"SELECT * FROM fna_records WHERE diagnosis IS NOT NULL AND {_FINITE}"
+ENCODE_LABEL_SQL = f"SELECT record_id, loaded_at, diagnosis, {_LABEL} AS label FROM fna_records"
+RAW_LABEL_VALUES_SQL = f"SELECT diagnosis, CAST(count(*) AS BIGINT) AS n, {_LABEL} AS label FROM fna_records GROUP BY diagnosis"
+EXACT_DUPLICATE_ROWS_SQL = (
+    f"SELECT record_id, loaded_at, CAST(count(*) AS BIGINT) AS copies FROM fna_records "
+    f"GROUP BY record_id, site_code, diagnosis, taken_at, loaded_at, {', '.join(FEATURE_NAMES)} HAVING count(*) >= 2"
+)
+RECORD_LABEL_CONFLICTS_SQL = """
+SELECT record_id, CAST(count(*) AS BIGINT) AS n_rows, CAST(count(DISTINCT loaded_at) AS BIGINT) AS n_versions,
+  list_sort(list_distinct(list(diagnosis))) AS diagnoses
+FROM fna_records GROUP BY record_id HAVING count(DISTINCT diagnosis) >= 2
+"""
+LATE_LOADED_RECORDS_SQL = """
+SELECT site_code, CAST(date_trunc('month', loaded_at AT TIME ZONE 'UTC') AS DATE) AS month,
+  CAST(count(*) AS BIGINT) AS n_rows,
+  CAST(count(*) FILTER (WHERE taken_at IS NOT NULL AND epoch_us(loaded_at) - epoch_us(taken_at) > CAST(30 AS BIGINT) * 86400 * 1000000) AS BIGINT) AS n_late,
+  CAST(count(*) FILTER (WHERE taken_at IS NULL) AS BIGINT) AS n_no_taken_at
+FROM fna_records GROUP BY ALL
+"""
+ORPHAN_REFERENCES_SQL = """
+SELECT 'site' AS kind, site_code AS ref, CAST(count(*) AS BIGINT) AS n FROM fna_records
+WHERE site_code NOT IN (SELECT site_code FROM lab_sites) GROUP BY site_code
+UNION ALL
+SELECT 'record' AS kind, CAST(record_id AS VARCHAR) AS ref, CAST(count(*) AS BIGINT) AS n FROM diagnosis_updates
+WHERE record_id NOT IN (SELECT record_id FROM fna_records) GROUP BY record_id
+"""
+CLASS_BALANCE_BY_REGION_SQL = f"""
+WITH valid AS ({_VALID})
+SELECT s.region, CAST(count(DISTINCT v.site_code) AS BIGINT) AS n_sites, CAST(count(*) AS BIGINT) AS n,
+  CAST(sum(v.label) AS BIGINT) AS n_pos, sum(v.label) / count(*) AS pos_rate
+FROM valid v LEFT JOIN lab_sites s ON v.site_code = s.site_code GROUP BY s.region
+"""
+SITE_MONTH_ENTROPY_SQL = f"""
+WITH valid AS ({_VALID}), c AS (
+  SELECT site_code, CAST(date_trunc('month', taken_at AT TIME ZONE 'UTC') AS DATE) AS month,
+    CAST(count(*) FILTER (WHERE label = 1) AS BIGINT) AS pos, CAST(count(*) FILTER (WHERE label = 0) AS BIGINT) AS neg
+  FROM valid GROUP BY ALL
+)
+SELECT site_code, month, pos, neg, {_ENTROPY} AS entropy FROM c
+"""
+FEATURE_PROFILE_SQL = " UNION ALL ".join(
+    f"""SELECT {i} AS feature_idx, '{c}' AS feature_name,
+  CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS n_null,
+  CAST(count(*) FILTER (WHERE isnan({c})) AS BIGINT) AS n_nan,
+  CAST(count(*) FILTER (WHERE isinf({c})) AS BIGINT) AS n_inf,
+  CAST(count(*) FILTER (WHERE {c} = 0) AS BIGINT) AS n_zero,
+  CAST(count(*) FILTER (WHERE isfinite({c}) AND {c} < 0) AS BIGINT) AS n_negative,
+  CAST(count(*) FILTER (WHERE isfinite({c})) AS BIGINT) AS n_finite,
+  min({c}) FILTER (WHERE isfinite({c})) AS min_value,
+  max({c}) FILTER (WHERE isfinite({c})) AS max_value,
+  avg({c}) FILTER (WHERE isfinite({c})) AS mean_value,
+  stddev_samp({c}) FILTER (WHERE isfinite({c})) AS stddev_value
+FROM fna_records"""
+    for i, c in enumerate(FEATURE_NAMES)
+)

@@ -235,3 +235,158 @@ def lineitem_root_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
         "child_entropy",
         "gain",
     )
+
+
+# ----------------------------------------------------------- reference SQL
+# DuckDB statements over the tables registered as views under their own
+# names; the tests compare the jobs above with them.
+
+_FEATURE_LIST = ", ".join(RECORD_FEATURES.columns)
+_FINITE = " AND ".join(f"coalesce(isfinite({c}), false)" for c in RECORD_FEATURES.columns)
+_BUCKET = "CAST(('0x' || substr(md5('42:' || CAST(record_id AS VARCHAR)), 1, 8)) AS BIGINT) % 10000"
+TRAINING_OBSERVATIONS_SQL = f"""
+WITH valid AS (
+  SELECT *, CAST(CASE WHEN diagnosis = 'M' THEN 1 ELSE 0 END AS INTEGER) AS label
+  FROM fna_records WHERE diagnosis IS NOT NULL AND {_FINITE}
+), train AS (
+  SELECT * FROM valid WHERE {_BUCKET} < 7000
+), obs AS (
+  SELECT CAST(unnest(range(30)) AS INTEGER) AS feature_idx, unnest([{_FEATURE_LIST}]) AS value, label FROM train
+), thr AS (
+  SELECT feature_idx, min(value) AS min_value, max(value) AS max_value, (min(value) + max(value)) / 2 AS threshold
+  FROM obs GROUP BY feature_idx
+), parent AS (
+  SELECT CAST(count(*) FILTER (WHERE label = 1) AS BIGINT) AS pos, CAST(count(*) FILTER (WHERE label = 0) AS BIGINT) AS neg FROM train
+), cells AS (
+  SELECT o.feature_idx, o.value, o.label, o.value <= t.threshold AS is_left FROM obs o JOIN thr t USING (feature_idx)
+), distinct_counts AS (
+  SELECT feature_idx,
+    CAST(count(*) FILTER (WHERE is_left AND label = 1) AS BIGINT) AS left_pos,
+    CAST(count(*) FILTER (WHERE is_left AND label = 0) AS BIGINT) AS left_neg,
+    CAST(count(*) FILTER (WHERE NOT is_left AND label = 1) AS BIGINT) AS right_pos,
+    CAST(count(*) FILTER (WHERE NOT is_left AND label = 0) AS BIGINT) AS right_neg
+  FROM (SELECT DISTINCT feature_idx, value, label, is_left FROM cells) GROUP BY feature_idx
+), row_counts AS (
+  SELECT feature_idx,
+    CAST(count(*) FILTER (WHERE is_left AND label = 1) AS BIGINT) AS left_pos,
+    CAST(count(*) FILTER (WHERE is_left AND label = 0) AS BIGINT) AS left_neg,
+    CAST(count(*) FILTER (WHERE NOT is_left AND label = 1) AS BIGINT) AS right_pos,
+    CAST(count(*) FILTER (WHERE NOT is_left AND label = 0) AS BIGINT) AS right_neg
+  FROM cells GROUP BY feature_idx
+), entropies AS (
+  SELECT *,
+    CASE WHEN left_pos > 0 AND left_neg > 0 THEN
+      -(left_pos / (left_pos + left_neg) * log2(left_pos / (left_pos + left_neg))
+        + left_neg / (left_pos + left_neg) * log2(left_neg / (left_pos + left_neg))) ELSE 0.0 END AS left_entropy,
+    CASE WHEN right_pos > 0 AND right_neg > 0 THEN
+      -(right_pos / (right_pos + right_neg) * log2(right_pos / (right_pos + right_neg))
+        + right_neg / (right_pos + right_neg) * log2(right_neg / (right_pos + right_neg))) ELSE 0.0 END AS right_entropy
+  FROM distinct_counts
+), gains AS (
+  SELECT e.*,
+    CASE WHEN p.pos > 0 AND p.neg > 0 THEN
+      -(p.pos / (p.pos + p.neg) * log2(p.pos / (p.pos + p.neg)) + p.neg / (p.pos + p.neg) * log2(p.neg / (p.pos + p.neg)))
+      ELSE 0.0 END AS parent_entropy,
+    (left_pos + left_neg) / (left_pos + left_neg + right_pos + right_neg) * left_entropy
+      + (right_pos + right_neg) / (left_pos + left_neg + right_pos + right_neg) * right_entropy AS child_entropy
+  FROM entropies e, parent p
+), ranked AS (
+  SELECT g.*, CASE WHEN child_entropy = 0 THEN 1.0 ELSE parent_entropy - child_entropy END AS gain, t.threshold
+  FROM gains g JOIN thr t USING (feature_idx)
+)
+"""
+
+UNPIVOT_FEATURES_SQL = TRAINING_OBSERVATIONS_SQL + "SELECT feature_idx, value, label FROM obs"
+EXCLUDE_FEATURES_SQL = TRAINING_OBSERVATIONS_SQL + "SELECT feature_idx, value, label FROM obs WHERE feature_idx NOT IN (22, 27, 7)"
+BINARIZE_SQL = TRAINING_OBSERVATIONS_SQL + (
+    "SELECT o.feature_idx, o.value, o.label, t.threshold, CAST(CASE WHEN o.value <= t.threshold THEN 0 ELSE 1 END AS INTEGER) AS side "
+    "FROM obs o JOIN thr t USING (feature_idx)"
+)
+PARTITION_ROWS_SQL = TRAINING_OBSERVATIONS_SQL + (
+    "SELECT record_id, loaded_at, CASE WHEN radius_worst <= (SELECT threshold FROM thr WHERE feature_idx = 20) "
+    "THEN 'left' ELSE 'right' END AS side FROM train"
+)
+MIDRANGE_THRESHOLDS_SQL = TRAINING_OBSERVATIONS_SQL + "SELECT feature_idx, min_value, max_value, threshold FROM thr"
+CLASS_COUNTS_SQL = TRAINING_OBSERVATIONS_SQL + "SELECT label, CAST(count(*) AS BIGINT) AS n FROM train GROUP BY label"
+CLASS_ENTROPY_SQL = TRAINING_OBSERVATIONS_SQL + (
+    "SELECT pos, neg, CASE WHEN pos > 0 AND neg > 0 THEN -(pos / (pos + neg) * log2(pos / (pos + neg)) "
+    "+ neg / (pos + neg) * log2(neg / (pos + neg))) ELSE 0.0 END AS entropy FROM parent"
+)
+VALUE_LABEL_COUNTS_SQL = TRAINING_OBSERVATIONS_SQL + (
+    "SELECT feature_idx, value, label, CAST(count(*) AS BIGINT) AS n FROM obs GROUP BY feature_idx, value, label"
+)
+SPLIT_COUNTS_SQL = TRAINING_OBSERVATIONS_SQL + (
+    "SELECT feature_idx, 'distinct' AS counting, left_pos, left_neg, right_pos, right_neg FROM distinct_counts "
+    "UNION ALL SELECT feature_idx, 'rows' AS counting, left_pos, left_neg, right_pos, right_neg FROM row_counts"
+)
+SPLIT_ENTROPY_SQL = TRAINING_OBSERVATIONS_SQL + (
+    "SELECT feature_idx, left_entropy, right_entropy, child_entropy FROM gains"
+)
+INFORMATION_GAIN_SQL = TRAINING_OBSERVATIONS_SQL + (
+    "SELECT feature_idx, left_pos, left_neg, right_pos, right_neg, parent_entropy, child_entropy, gain FROM ranked"
+)
+BEST_SPLIT_SQL = TRAINING_OBSERVATIONS_SQL + (
+    "SELECT feature_idx, threshold, gain, left_pos, left_neg, right_pos, right_neg FROM ranked "
+    "ORDER BY round(gain, 12) DESC, CAST(feature_idx AS VARCHAR) DESC LIMIT 1"
+)
+LEAF_LABELS_SQL = TRAINING_OBSERVATIONS_SQL + (
+    "SELECT feature_idx, CAST(CASE WHEN left_pos > left_neg THEN 1 ELSE 0 END AS INTEGER) AS left_label, "
+    "CAST(CASE WHEN right_pos > right_neg THEN 1 ELSE 0 END AS INTEGER) AS right_label FROM distinct_counts"
+)
+_NAMES = ", ".join(f"'{n}'" for n in RECORD_FEATURES.columns)
+ROOT_GAIN_RANKING_SQL = TRAINING_OBSERVATIONS_SQL + (
+    f"SELECT feature_idx, [{_NAMES}][feature_idx + 1] AS feature_name, threshold, gain, "
+    "CAST(row_number() OVER (ORDER BY round(gain, 12) DESC, CAST(feature_idx AS VARCHAR) DESC) AS INTEGER) AS rank FROM ranked"
+)
+PER_SITE_THRESHOLDS_SQL = f"""
+WITH train AS (
+  SELECT * FROM fna_records WHERE diagnosis IS NOT NULL AND {_FINITE} AND {_BUCKET} < 7000
+), obs AS (
+  SELECT site_code, CAST(unnest(range(30)) AS INTEGER) AS feature_idx, unnest([{_FEATURE_LIST}]) AS value FROM train
+)
+SELECT site_code, feature_idx, min(value) AS min_value, max(value) AS max_value, (min(value) + max(value)) / 2 AS threshold
+FROM obs GROUP BY site_code, feature_idx
+"""
+
+_LINEITEM_FINITE = " AND ".join(f"coalesce(isfinite({c}), false)" for c in LINEITEM_FEATURES.columns)
+_LINEITEM_LIST = ", ".join(LINEITEM_FEATURES.columns)
+LINEITEM_ROOT_CANDIDATES_SQL = f"""
+WITH rows AS (
+  SELECT *, CAST(CASE WHEN l_returnflag = 'R' THEN 1 ELSE 0 END AS INTEGER) AS label
+  FROM lineitem WHERE l_returnflag IS NOT NULL AND {_LINEITEM_FINITE}
+), obs AS (
+  SELECT CAST(unnest(range(4)) AS INTEGER) AS feature_idx, unnest([{_LINEITEM_LIST}]) AS value, label FROM rows
+), thr AS (
+  SELECT feature_idx, (min(value) + max(value)) / 2 AS threshold FROM obs GROUP BY feature_idx
+), parent AS (
+  SELECT count(*) FILTER (WHERE label = 1) AS pos, count(*) FILTER (WHERE label = 0) AS neg FROM rows
+), cells AS (
+  SELECT o.feature_idx, o.value, o.label, o.value <= t.threshold AS is_left FROM obs o JOIN thr t USING (feature_idx)
+), counts AS (
+  SELECT feature_idx, 'distinct' AS counting,
+    count(*) FILTER (WHERE is_left AND label = 1) AS left_pos, count(*) FILTER (WHERE is_left AND label = 0) AS left_neg,
+    count(*) FILTER (WHERE NOT is_left AND label = 1) AS right_pos, count(*) FILTER (WHERE NOT is_left AND label = 0) AS right_neg
+  FROM (SELECT DISTINCT * FROM cells) GROUP BY feature_idx
+  UNION ALL
+  SELECT feature_idx, 'rows' AS counting,
+    count(*) FILTER (WHERE is_left AND label = 1), count(*) FILTER (WHERE is_left AND label = 0),
+    count(*) FILTER (WHERE NOT is_left AND label = 1), count(*) FILTER (WHERE NOT is_left AND label = 0)
+  FROM cells GROUP BY feature_idx
+), ent AS (
+  SELECT c.*, t.threshold,
+    CASE WHEN p.pos > 0 AND p.neg > 0 THEN -(p.pos / (p.pos + p.neg) * log2(p.pos / (p.pos + p.neg))
+      + p.neg / (p.pos + p.neg) * log2(p.neg / (p.pos + p.neg))) ELSE 0.0 END AS parent_entropy,
+    CASE WHEN left_pos > 0 AND left_neg > 0 THEN -(left_pos / (left_pos + left_neg) * log2(left_pos / (left_pos + left_neg))
+      + left_neg / (left_pos + left_neg) * log2(left_neg / (left_pos + left_neg))) ELSE 0.0 END AS le,
+    CASE WHEN right_pos > 0 AND right_neg > 0 THEN -(right_pos / (right_pos + right_neg) * log2(right_pos / (right_pos + right_neg))
+      + right_neg / (right_pos + right_neg) * log2(right_neg / (right_pos + right_neg))) ELSE 0.0 END AS re
+  FROM counts c JOIN thr t USING (feature_idx), parent p
+), fin AS (
+  SELECT *, (left_pos + left_neg) / (left_pos + left_neg + right_pos + right_neg) * le
+    + (right_pos + right_neg) / (left_pos + left_neg + right_pos + right_neg) * re AS child_entropy FROM ent
+)
+SELECT feature_idx, counting, threshold, CAST(left_pos AS BIGINT) AS left_pos, CAST(left_neg AS BIGINT) AS left_neg,
+  CAST(right_pos AS BIGINT) AS right_pos, CAST(right_neg AS BIGINT) AS right_neg, parent_entropy, child_entropy,
+  CASE WHEN child_entropy = 0 THEN 1.0 ELSE parent_entropy - child_entropy END AS gain
+FROM fin
+"""

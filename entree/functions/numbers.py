@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 # A plain decimal number: optional spaces, sign, digits with an optional
 # decimal point (or a leading point), optional exponent, optional spaces.
-DECIMAL_PATTERN = r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *$"
-# A plain integer with optional spaces and sign.
-INTEGER_PATTERN = r"^ *[+-]?[0-9]+ *$"
+DECIMAL_PATTERN = r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
+# A plain integer with optional spaces and sign. Both patterns end at \z, the
+# very end of the text, so a trailing carriage return never matches.
+INTEGER_PATTERN = r"^ *[+-]?[0-9]+ *\z"
 
 
 def _col(c) -> Column:

@@ -5,8 +5,7 @@ class. Two counting modes are supported:
 
 * ``"distinct"`` counts distinct ``(value, label)`` pairs on each side, so
   repeated measurements count once. Parent entropy still counts rows, so a
-  gain can be negative. This is the classic behaviour of the project's
-  original trainer and the default.
+  gain can be negative. This is the legacy rule set and the default.
 * ``"rows"`` counts rows, the textbook rule.
 
 Scale notes. Thresholds and row counts are computed with one wide

@@ -32,8 +32,10 @@ excluded and each level takes one job.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from decimal import ROUND_HALF_UP, Decimal
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -43,7 +45,6 @@ from pyspark.sql import types as T
 from entree.operators.features import Features, resolve_features
 from entree.operators.stats import (
     _check_counting,
-    information_gain,
     side_statistics,
     threshold_table,
     with_observations,
@@ -289,6 +290,28 @@ class _GroupState:
     computed: set = field(default_factory=set)
 
 
+def entropy(pos: int, neg: int) -> float:
+    """Binary entropy in bits of two class counts; 0 when either is 0."""
+    if pos <= 0 or neg <= 0:
+        return 0.0
+    total = pos + neg
+    a, b = pos / total, neg / total
+    return -(a * math.log2(a) + b * math.log2(b))
+
+
+def split_gain(left_pos: int, left_neg: int, right_pos: int, right_neg: int, parent_pos: int, parent_neg: int) -> float:
+    """Gain of one candidate, the same rule as :func:`entree.operators.stats.information_gain`."""
+    left, right = left_pos + left_neg, right_pos + right_neg
+    total = left + right
+    child = 0.0 if total == 0 else left / total * entropy(left_pos, left_neg) + right / total * entropy(right_pos, right_neg)
+    return 1.0 if child == 0 else entropy(parent_pos, parent_neg) - child
+
+
+def round_half_up(value: float, places: int) -> float:
+    """Round like Spark's ``round`` on doubles: the shortest decimal text, half up."""
+    return float(Decimal(repr(value)).quantize(Decimal(1).scaleb(-places), rounding=ROUND_HALF_UP))
+
+
 def _majority(pos: int, neg: int) -> int:
     return 1 if pos > neg else 0
 
@@ -471,24 +494,16 @@ def train(
             break
         route = _frontier_expression(keys, partial, frontiers, max_depth)
         rows = ts.obs.withColumn("node_id", route).where(F.col("node_id").isNotNull())
-        stats = information_gain(side_statistics(rows, ts.features.size, [*by, "node_id"], counting))
-        result = stats.select(
-            *by,
-            "node_id",
-            "feature_idx",
-            "left_pos",
-            "left_neg",
-            "right_pos",
-            "right_neg",
-            "gain",
-            F.round("gain", 12).alias("gain_key"),
-        ).collect()
+        # Only the per-node, per-feature counts come back; gains are computed
+        # from them here, on a table of at most groups x nodes x features rows.
+        result = side_statistics(rows, ts.features.size, [*by, "node_id"], counting).collect()
         for key, frontier in frontiers.items():
             states[key].computed |= frontier
         for r in result:
             key = tuple(r[c] for c in by)
+            gain = split_gain(r["left_pos"], r["left_neg"], r["right_pos"], r["right_neg"], r["parent_pos"], r["parent_neg"])
             cand = _Candidate(
-                r["feature_idx"], r["left_pos"], r["left_neg"], r["right_pos"], r["right_neg"], r["gain"], r["gain_key"]
+                r["feature_idx"], r["left_pos"], r["left_neg"], r["right_pos"], r["right_neg"], gain, round_half_up(gain, 12)
             )
             states[key].stats.setdefault(r["node_id"], {})[r["feature_idx"]] = cand
     return {

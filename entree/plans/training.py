@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from entree.functions.hashing import split_bucket
+from entree.operators import holdout
 from entree.operators.evaluate import accuracy, accuracy_columns, confusion_matrix
 from entree.operators.tree import (
     NODE_SCHEMA,
@@ -30,6 +31,7 @@ from entree.plans.inputs import (
     DEFAULT_SEED,
     RECORD_FEATURES,
     TRAIN_BUCKETS,
+    records,
     split_records,
     valid_labelled_records,
 )
@@ -97,32 +99,13 @@ def holdout_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
     return accuracy(scored)
 
 
-RULE_FORMAT = "f{feature} {op} {threshold:.6f}"
-
-
 def holdout_report(spark: SparkSession, base_dir: str, **options) -> DataFrame:
     """The whole job as a table, one row per leaf: ``node_id, rule, prediction, n, n_correct``.
 
-    Per-leaf counts come from one aggregate over the scored test rows; the
-    leaf table (known on the driver) is left-joined so unreached leaves
-    show zeros. The sums of ``n`` and ``n_correct`` give the holdout
-    accuracy.
+    The sums of ``n`` and ``n_correct`` give the holdout accuracy.
     """
-    tree, scored = holdout_scores(spark, base_dir, **options)
-    leaves = spark.createDataFrame(
-        [(n.node_id, tree.rule(n.node_id, RULE_FORMAT), n.prediction) for n in tree.leaves()],
-        "node_id bigint, rule string, prediction int",
-    )
-    per_leaf = scored.where(F.col("node_id").isNotNull()).groupBy("node_id").agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(F.col("label") == F.col("prediction")).alias("n_correct")
-    )
-    return leaves.join(F.broadcast(per_leaf), "node_id", "left").select(
-        "node_id",
-        "rule",
-        "prediction",
-        F.coalesce("n", F.lit(0)).cast("long").alias("n"),
-        F.coalesce("n_correct", F.lit(0)).cast("long").alias("n_correct"),
-    )
+    _, report = holdout.holdout_report(records(spark, base_dir), "record_id", RECORD_FEATURES, **options)
+    return report
 
 
 def train_tree_model(spark: SparkSession, base_dir: str, model_id: str = "entree-default", output: str | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 
 from entree.plans import training
 from entree.sources.records import FEATURE_NAMES
-from reference_tree import fit as reference_fit
+from brute_force_tree import fit as brute_force_fit
 
 
 def python_training_rows(base, seed=42):
@@ -29,7 +29,7 @@ def python_training_rows(base, seed=42):
 def test_fit_tree_job_matches_brute_force(spark, data_dir, folder):
     base = os.path.join(data_dir, folder)
     train_rows, _ = python_training_rows(base)
-    expected, thresholds = reference_fit(train_rows)
+    expected, thresholds = brute_force_fit(train_rows)
     got = {r.node_id: (r.feature_idx, r.prediction) for r in training.fit_tree_job(spark, base).collect()}
     assert got == expected
 

@@ -4,7 +4,7 @@ import random
 import pytest
 
 from entree.operators.tree import Tree, fit_tree, fit_trees, predict
-from reference_tree import fit as reference_fit
+from brute_force_tree import fit as brute_force_fit
 
 
 def factorial_rows(spark, n_features):
@@ -70,7 +70,7 @@ def test_matches_brute_force(spark, counting, reuse, depth):
     rows = random_rows(7)
     df = spark.createDataFrame([x + (y,) for x, y in rows], ", ".join(f"f{i} double" for i in range(6)) + ", label int")
     tree = fit_tree(df, [f"f{i}" for i in range(6)], counting=counting, reuse=reuse, max_depth=depth)
-    expected, thresholds = reference_fit(rows, depth, counting, reuse)
+    expected, thresholds = brute_force_fit(rows, depth, counting, reuse)
     got = {n.node_id: (n.feature_idx, n.prediction) for n in tree.nodes}
     assert got == expected
     assert list(tree.thresholds) == pytest.approx(thresholds)
@@ -82,7 +82,7 @@ def test_grouped_training_equals_separate(spark):
     df = spark.createDataFrame(data, "g string, " + ", ".join(f"f{i} double" for i in range(6)) + ", label int")
     trees = fit_trees(df, [f"f{i}" for i in range(6)], by=["g"])
     for key, rows in (("a", rows_a), ("b", rows_b)):
-        expected, _ = reference_fit(rows)
+        expected, _ = brute_force_fit(rows)
         assert {n.node_id: (n.feature_idx, n.prediction) for n in trees[(key,)].nodes} == expected
 
 

@@ -47,7 +47,6 @@ from entree.operators.stats import (
     _check_counting,
     side_statistics,
     threshold_table,
-    with_observations,
 )
 
 REUSE_MODES = ("tree", "path")
@@ -372,11 +371,17 @@ def _decide(state: _GroupState, max_depth: int, reuse: str) -> tuple[dict[int, N
     return nodes, frontier
 
 
+def _stored_side(f: Column) -> Column:
+    """The precomputed side flag of feature ``f`` in the persisted observations."""
+    return F.get(F.col("obs"), f).getField("right")
+
+
 def _frontier_expression(
     keys: Sequence[tuple],
     partial: Mapping[tuple, dict[int, Node]],
     frontiers: Mapping[tuple, set[int]],
     max_depth: int,
+    goes_right: Callable[[Column], Column],
 ) -> Column:
     """Node id of the frontier node each training row reaches, or null.
 
@@ -384,7 +389,7 @@ def _frontier_expression(
     indexed by ``group index * stride + node id``: the feature each decided
     split tests (-1 elsewhere) and whether a node is on the frontier. Rows
     descend ``max_depth`` levels with ``aggregate``, going right at a split
-    when their precomputed ``right`` flag for its feature is set. Because
+    when ``goes_right(feature index)`` holds. Because
     the trees are data (array literals) rather than code, every pass of a
     training run compiles to the same generated code.
     """
@@ -397,14 +402,15 @@ def _frontier_expression(
                 feature_at[g * stride + n] = node.feature_idx
         for n in frontiers[key]:
             on_frontier[g * stride + n] = True
-    features = F.lit(feature_at)
-    frontier = F.lit(on_frontier)
+    # Each array is shipped as one text literal and cast, which Spark folds
+    # into a single constant (one call from Python rather than one per entry).
+    features = F.split(F.lit(",".join(map(str, feature_at))), ",").cast("array<int>")
+    frontier = F.split(F.lit(",".join("true" if b else "false" for b in on_frontier)), ",").cast("array<boolean>")
     base = F.col("__gidx") * stride
 
     def step(node: Column, _: Column) -> Column:
         f = F.get(features, (base + node).cast("int"))
-        right = F.get(F.col("obs"), f).getField("right").cast("long")
-        return F.when(f >= 0, node * 2 + right).otherwise(node)
+        return F.when(f >= 0, node * 2 + goes_right(f).cast("long")).otherwise(node)
 
     node = F.aggregate(F.array_repeat(F.lit(0), max_depth), F.lit(1).cast("long"), step)
     return F.when(F.get(frontier, (base + node).cast("int")), node)
@@ -412,16 +418,44 @@ def _frontier_expression(
 
 @dataclass
 class TrainingSet:
-    """Training rows projected to ``*by, label, obs`` and persisted, with per-group thresholds."""
+    """Persisted training observations ``__gidx, label, obs`` with per-group thresholds.
+
+    ``__gidx`` indexes ``keys`` (the groups); ``obs[f]`` is
+    ``struct(value, right)`` for feature ``f``.
+    """
 
     obs: DataFrame
     features: Features
     by: tuple[str, ...]
     thresholds: dict  # group key -> tuple of thresholds
+    keys: list = field(default_factory=list)
+    _thr: Column | None = field(default=None, repr=False)
 
     def release(self) -> None:
         self.obs.unpersist()
 
+    def threshold_array(self) -> Column:
+        """All groups' thresholds as one constant array, indexed ``gidx * n_features + f``."""
+        if self._thr is None:
+            flat = [t for k in self.keys for t in self.thresholds[k]]
+            self._thr = F.split(F.lit(",".join(repr(float(t)) for t in flat)), ",").cast("array<double>")
+        return self._thr
+
+    def goes_right(self, f: Column) -> Column:
+        """True when the row's value of feature ``f`` is above its group's threshold."""
+        thr = self.threshold_array()
+        return F.get(F.col("__x"), f) > F.get(thr, F.col("__gidx") * self.features.size + f)
+
+    def observations(self, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """``__gidx, *keep, label, obs`` with ``obs[f] = struct(value, right)``."""
+        obs = F.array(
+            *[
+                F.struct(F.get(F.col("__x"), i).alias("value"), self.goes_right(F.lit(i)).alias("right"))
+                for i in range(self.features.size)
+            ]
+        )
+        return rows.select("__gidx", *keep, "label", obs.alias("obs"))
+
 
 def prepare_training(
     df: DataFrame,
@@ -430,45 +464,54 @@ def prepare_training(
     label: str = "label",
     n_features: int | None = None,
 ) -> TrainingSet:
-    """Compute thresholds (one aggregate) and persist the narrow training projection.
-
-    Only ``by``, a group index, the label and one ``array<struct<value,
-    right>>`` are kept, so the persisted table is much narrower than the
-    input. It is persisted to memory and disk; a lost partition is
-    recomputed from its short lineage (scan, filter, project).
+    """Persist the narrow training projection and compute thresholds from it.
+
+    The input is scanned once: only the group columns, the label and the
+    feature values (one ``array<double>``) are kept and persisted to memory
+    and disk, and thresholds are one aggregate over that cached table. The
+    observations with their fixed sides are then derived from it and
+    persisted in its place. A lost partition is recomputed from its short
+    lineage (scan, filter, project). Groups are numbered with a broadcast
+    join against the collected group table, whose size is known.
     """
     feats = resolve_features(df, features, n_features)
     by = tuple(by)
     spark = df.sparkSession
-    thr_rows = threshold_table(df, feats, by).where(F.col("n") > 0).collect()
+    narrow = df.select(*by, F.col(label).cast("int").alias("label"), feats.as_array().alias("__x"))
+    # Every pass explodes and aggregates this table, so spread it over at
+    # least all cores; large inputs already have more partitions than that.
+    parallelism = spark.sparkContext.defaultParallelism
+    if narrow.rdd.getNumPartitions() < parallelism:
+        narrow = narrow.repartition(parallelism)
+    narrow = narrow.persist(StorageLevel.MEMORY_AND_DISK)
+    values = Features(array="__x", size=feats.size)
+    thr_rows = threshold_table(narrow, values, by).where(F.col("n") > 0).collect()
     if not thr_rows:
+        narrow.unpersist()
         raise ValueError("empty training input")
     thresholds = {tuple(r[c] for c in by): tuple(float(t) for t in r["thresholds"]) for r in thr_rows}
+    keys = list(thresholds)
     if by:
-        schema = (
-            df.select(*by)
-            .schema.add("__gidx", T.IntegerType())
-            .add("__thr", T.ArrayType(T.DoubleType()))
+        names = [f"__key{i}" for i in range(len(by))]
+        schema = T.StructType(
+            [T.StructField(n, f.dataType) for n, f in zip(names, narrow.select(*by).schema.fields)]
+            + [T.StructField("__gidx", T.IntegerType())]
         )
-        small = spark.createDataFrame([(*k, g, list(v)) for g, (k, v) in enumerate(thresholds.items())], schema)
-        keys = [f"__key{i}" for i in range(len(by))]
-        small = small.toDF(*keys, "__gidx", "__thr")
-        # One row per group, already collected: its size is known, not guessed.
-        if len(thresholds) <= MAX_BROADCAST_GROUPS:
-            small = F.broadcast(small)
-        cond = [F.col(c).eqNullSafe(F.col(k)) for c, k in zip(by, keys)]
-        rows = df.join(small, cond).drop(*keys)
-        obs = with_observations(rows, feats, "__thr", by, label, keep=["__gidx"])
+        groups = spark.createDataFrame([(*k, g) for g, k in enumerate(keys)], schema)
+        if len(keys) <= MAX_BROADCAST_GROUPS:
+            groups = F.broadcast(groups)
+        cond = [F.col(c).eqNullSafe(F.col(k)) for c, k in zip(by, names)]
+        indexed = narrow.join(groups, cond).select("__gidx", "label", "__x")
     else:
-        rows = df.withColumn("__gidx", F.lit(0))
-        obs = with_observations(rows, feats, list(thresholds[()]), by, label, keep=["__gidx"])
-    # Every pass explodes and aggregates this table, so spread it over at
-    # least all cores; large inputs already have more partitions than that.
-    parallelism = spark.sparkContext.defaultParallelism
-    if obs.rdd.getNumPartitions() < parallelism:
-        obs = obs.repartition(parallelism)
-    obs = obs.persist(StorageLevel.MEMORY_AND_DISK)
-    return TrainingSet(obs, feats, by, thresholds)
+        indexed = narrow.select(F.lit(0).alias("__gidx"), "label", "__x")
+    ts = TrainingSet(indexed, feats, by, thresholds, keys)
+    # The side of every value is fixed for the whole tree, so it is computed
+    # once here and kept with the value; passes only read it.
+    obs = ts.observations(indexed).persist(StorageLevel.MEMORY_AND_DISK)
+    obs.count()
+    narrow.unpersist()
+    ts.obs = obs
+    return ts
 
 
 def train(
@@ -483,8 +526,7 @@ def train(
         raise ValueError(f"reuse must be one of {REUSE_MODES}, not {reuse!r}")
     if max_depth < 1:
         raise ValueError("max_depth must be at least 1")
-    by = ts.by
-    keys = list(ts.thresholds)
+    keys = ts.keys
     states = {k: _GroupState(t) for k, t in ts.thresholds.items()}
     while True:
         partial, frontiers = {}, {}
@@ -492,15 +534,15 @@ def train(
             partial[key], frontiers[key] = _decide(st, max_depth, reuse)
         if not any(frontiers.values()):
             break
-        route = _frontier_expression(keys, partial, frontiers, max_depth)
+        route = _frontier_expression(keys, partial, frontiers, max_depth, _stored_side)
         rows = ts.obs.withColumn("node_id", route).where(F.col("node_id").isNotNull())
         # Only the per-node, per-feature counts come back; gains are computed
         # from them here, on a table of at most groups x nodes x features rows.
-        result = side_statistics(rows, ts.features.size, [*by, "node_id"], counting).collect()
+        result = side_statistics(rows, ts.features.size, ["__gidx", "node_id"], counting).collect()
         for key, frontier in frontiers.items():
             states[key].computed |= frontier
         for r in result:
-            key = tuple(r[c] for c in by)
+            key = keys[r["__gidx"]]
             gain = split_gain(r["left_pos"], r["left_neg"], r["right_pos"], r["right_neg"], r["parent_pos"], r["parent_neg"])
             cand = _Candidate(
                 r["feature_idx"], r["left_pos"], r["left_neg"], r["right_pos"], r["right_neg"], gain, round_half_up(gain, 12)

@@ -1,0 +1 @@
+"""DataFrame operators: preparation, split statistics, trees, stored models and evaluation."""

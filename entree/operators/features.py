@@ -71,3 +71,17 @@ def resolve_features(df: DataFrame, features, size: int | None = None) -> Featur
         cols = tuple(features)
         return Features(columns=cols, size=len(cols))
     raise TypeError(f"features must be a column list or an array column name, not {features!r}")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Repartition to at least one partition per core when the input has fewer.
+
+    A small table stored as a single Parquet row group arrives as one
+    partition, and the explode and partial aggregate that follow would run
+    in one task. Large inputs already have many more partitions than cores
+    and are returned unchanged, with no shuffle.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df

@@ -42,7 +42,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from entree.operators.features import Features, resolve_features
+from entree.operators.features import Features, resolve_features, spread
 from entree.operators.stats import (
     _check_counting,
     side_statistics,
@@ -480,10 +480,7 @@ def prepare_training(
     narrow = df.select(*by, F.col(label).cast("int").alias("label"), feats.as_array().alias("__x"))
     # Every pass explodes and aggregates this table, so spread it over at
     # least all cores; large inputs already have more partitions than that.
-    parallelism = spark.sparkContext.defaultParallelism
-    if narrow.rdd.getNumPartitions() < parallelism:
-        narrow = narrow.repartition(parallelism)
-    narrow = narrow.persist(StorageLevel.MEMORY_AND_DISK)
+    narrow = spread(narrow).persist(StorageLevel.MEMORY_AND_DISK)
     values = Features(array="__x", size=feats.size)
     thr_rows = threshold_table(narrow, values, by).where(F.col("n") > 0).collect()
     if not thr_rows:

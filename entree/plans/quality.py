@@ -279,3 +279,25 @@ FEATURE_PROFILE_SQL = " UNION ALL ".join(
 FROM fna_records"""
     for i, c in enumerate(FEATURE_NAMES)
 )
+
+_MONTH = "CAST(date_trunc('month', taken_at AT TIME ZONE 'UTC') AS DATE)"
+_QUARTER = "CAST(date_trunc('quarter', taken_at AT TIME ZONE 'UTC') AS DATE)"
+FEATURE_DRIFT_BY_MONTH_SQL = f"""
+WITH valid AS ({_VALID}), obs AS (
+  SELECT {_MONTH} AS month, label, CAST(unnest(range(30)) AS INTEGER) AS feature_idx,
+    unnest([{', '.join(FEATURE_NAMES)}]) AS value
+  FROM valid WHERE taken_at IS NOT NULL
+)
+SELECT month, label, feature_idx, CAST(count(*) AS BIGINT) AS n, avg(value) AS mean_value, stddev_samp(value) AS stddev_value
+FROM obs GROUP BY ALL
+"""
+THRESHOLD_STABILITY_BY_QUARTER_SQL = f"""
+WITH valid AS ({_VALID}), obs AS (
+  SELECT {_QUARTER} AS quarter, CAST(unnest(range(30)) AS INTEGER) AS feature_idx,
+    unnest([{', '.join(FEATURE_NAMES)}]) AS value
+  FROM valid WHERE taken_at IS NOT NULL
+)
+SELECT quarter, feature_idx, CAST(count(*) AS BIGINT) AS n, min(value) AS min_value, max(value) AS max_value,
+  (min(value) + max(value)) / 2 AS threshold
+FROM obs GROUP BY ALL
+"""

@@ -390,3 +390,49 @@ SELECT feature_idx, counting, threshold, CAST(left_pos AS BIGINT) AS left_pos, C
   CASE WHEN child_entropy = 0 THEN 1.0 ELSE parent_entropy - child_entropy END AS gain
 FROM fin
 """
+
+# Per-site candidates: the same rules as TRAINING_OBSERVATIONS_SQL, grouped by site.
+SITE_CANDIDATES_SQL = f"""
+WITH train AS (
+  SELECT *, CAST(CASE WHEN diagnosis = 'M' THEN 1 ELSE 0 END AS INTEGER) AS label
+  FROM fna_records WHERE diagnosis IS NOT NULL AND {_FINITE} AND {_BUCKET} < 7000
+), obs AS (
+  SELECT site_code, CAST(unnest(range(30)) AS INTEGER) AS feature_idx, unnest([{_FEATURE_LIST}]) AS value, label FROM train
+), thr AS (
+  SELECT site_code, feature_idx, (min(value) + max(value)) / 2 AS threshold FROM obs GROUP BY site_code, feature_idx
+), parent AS (
+  SELECT site_code, count(*) FILTER (WHERE label = 1) AS pos, count(*) FILTER (WHERE label = 0) AS neg FROM train GROUP BY site_code
+), cells AS (
+  SELECT DISTINCT o.site_code, o.feature_idx, o.value, o.label, o.value <= t.threshold AS is_left
+  FROM obs o JOIN thr t USING (site_code, feature_idx)
+), counts AS (
+  SELECT site_code, feature_idx,
+    count(*) FILTER (WHERE is_left AND label = 1) AS left_pos, count(*) FILTER (WHERE is_left AND label = 0) AS left_neg,
+    count(*) FILTER (WHERE NOT is_left AND label = 1) AS right_pos, count(*) FILTER (WHERE NOT is_left AND label = 0) AS right_neg
+  FROM cells GROUP BY site_code, feature_idx
+), ent AS (
+  SELECT c.*, t.threshold,
+    CASE WHEN p.pos > 0 AND p.neg > 0 THEN -(p.pos / (p.pos + p.neg) * log2(p.pos / (p.pos + p.neg))
+      + p.neg / (p.pos + p.neg) * log2(p.neg / (p.pos + p.neg))) ELSE 0.0 END AS parent_entropy,
+    CASE WHEN left_pos > 0 AND left_neg > 0 THEN -(left_pos / (left_pos + left_neg) * log2(left_pos / (left_pos + left_neg))
+      + left_neg / (left_pos + left_neg) * log2(left_neg / (left_pos + left_neg))) ELSE 0.0 END AS le,
+    CASE WHEN right_pos > 0 AND right_neg > 0 THEN -(right_pos / (right_pos + right_neg) * log2(right_pos / (right_pos + right_neg))
+      + right_neg / (right_pos + right_neg) * log2(right_neg / (right_pos + right_neg))) ELSE 0.0 END AS re
+  FROM counts c JOIN thr t USING (site_code, feature_idx) JOIN parent p USING (site_code)
+), fin AS (
+  SELECT *, (left_pos + left_neg) / (left_pos + left_neg + right_pos + right_neg) * le
+    + (right_pos + right_neg) / (left_pos + left_neg + right_pos + right_neg) * re AS child_entropy FROM ent
+), gains AS (
+  SELECT *, CASE WHEN child_entropy = 0 THEN 1.0 ELSE parent_entropy - child_entropy END AS gain FROM fin
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY site_code ORDER BY round(gain, 12) DESC, CAST(feature_idx AS VARCHAR) DESC) AS rank
+  FROM gains
+)
+"""
+PER_SITE_BEST_SPLIT_SQL = SITE_CANDIDATES_SQL + (
+    "SELECT site_code, feature_idx, threshold, gain, CAST(left_pos AS BIGINT) AS left_pos, CAST(left_neg AS BIGINT) AS left_neg, "
+    "CAST(right_pos AS BIGINT) AS right_pos, CAST(right_neg AS BIGINT) AS right_neg FROM ranked WHERE rank = 1"
+)
+TOP_GAIN_FEATURES_BY_SITE_SQL = SITE_CANDIDATES_SQL + (
+    "SELECT site_code, CAST(rank AS INTEGER) AS rank, feature_idx, gain FROM ranked WHERE rank <= 5"
+)

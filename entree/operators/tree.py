@@ -429,6 +429,7 @@ class TrainingSet:
     by: tuple[str, ...]
     thresholds: dict  # group key -> tuple of thresholds
     keys: list = field(default_factory=list)
+    overlapping: bool = False
     _thr: Column | None = field(default=None, repr=False)
 
     def release(self) -> None:
@@ -511,6 +512,47 @@ def prepare_training(
     return ts
 
 
+def prepare_overlapping_training(
+    df: DataFrame,
+    features,
+    member_of: str,
+    group: str = "group",
+    label: str = "label",
+    n_features: int | None = None,
+) -> TrainingSet:
+    """Like :func:`prepare_training` for groups that share rows.
+
+    ``member_of`` is an array column listing the groups (values of one key,
+    such as held-out folds or split seeds) each row trains. Rows are
+    persisted once, not once per group: thresholds come from one aggregate
+    over the rows expanded to their groups, and every pass expands them
+    again on the fly. Group keys are ``(value,)`` tuples, named ``group``.
+    """
+    feats = resolve_features(df, features, n_features)
+    spark = df.sparkSession
+    narrow = df.select(
+        F.col(member_of).alias("__groups"), F.col(label).cast("int").alias("label"), feats.as_array().alias("__x")
+    ).where(F.size("__groups") > 0)
+    narrow = spread(narrow).persist(StorageLevel.MEMORY_AND_DISK)
+    values = Features(array="__x", size=feats.size)
+    expanded = narrow.select(F.explode("__groups").alias(group), "label", "__x")
+    thr_rows = threshold_table(expanded, values, [group]).where(F.col("n") > 0).collect()
+    if not thr_rows:
+        narrow.unpersist()
+        raise ValueError("empty training input")
+    thresholds = {(r[group],): tuple(float(t) for t in r["thresholds"]) for r in thr_rows}
+    keys = list(thresholds)
+    key_values = F.array(*[F.lit(k[0]) for k in keys])
+    obs = narrow.select(
+        F.transform("__groups", lambda g: (F.array_position(key_values, g) - 1).cast("int")).alias("__gids"),
+        "label",
+        "__x",
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    obs.count()
+    narrow.unpersist()
+    return TrainingSet(obs, feats, (group,), thresholds, keys, overlapping=True)
+
+
 def train(
     ts: TrainingSet,
     max_depth: int = 3,
@@ -531,8 +573,16 @@ def train(
             partial[key], frontiers[key] = _decide(st, max_depth, reuse)
         if not any(frontiers.values()):
             break
-        route = _frontier_expression(keys, partial, frontiers, max_depth, _stored_side)
-        rows = ts.obs.withColumn("node_id", route).where(F.col("node_id").isNotNull())
+        if ts.overlapping:
+            # Rows are expanded to their groups here, per pass, rather than
+            # stored once per group; sides come from the groups' thresholds.
+            base = ts.obs.select(F.explode("__gids").alias("__gidx"), "label", "__x")
+            route = _frontier_expression(keys, partial, frontiers, max_depth, ts.goes_right)
+            routed = base.withColumn("node_id", route).where(F.col("node_id").isNotNull())
+            rows = ts.observations(routed, ["node_id"])
+        else:
+            route = _frontier_expression(keys, partial, frontiers, max_depth, _stored_side)
+            rows = ts.obs.withColumn("node_id", route).where(F.col("node_id").isNotNull())
         # Only the per-node, per-feature counts come back; gains are computed
         # from them here, on a table of at most groups x nodes x features rows.
         result = side_statistics(rows, ts.features.size, ["__gidx", "node_id"], counting).collect()

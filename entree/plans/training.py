@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,6 +19,7 @@ from entree.operators import holdout
 from entree.operators.evaluate import accuracy, accuracy_columns, confusion_matrix
 from entree.operators.tree import (
     NODE_SCHEMA,
+    prepare_overlapping_training,
     Tree,
     fit_tree,
     predict,
@@ -164,32 +165,39 @@ def depth_sweep(spark: SparkSession, base_dir: str, depths: Sequence[int] = (1,
     )
 
 
+def _seed_bucket(seed: Column) -> Column:
+    text = F.concat_ws(":", seed.cast("string"), F.col("record_id").cast("string"))
+    return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("bigint") % 10000
+
+
 def split_seed_sweep(spark: SparkSession, base_dir: str, seeds: Sequence[int] = tuple(range(1, 11))) -> DataFrame:
     """Holdout accuracy of the default tree for each split seed, all seeds trained together.
 
-    Each valid row is expanded once per seed and tagged train or test for
-    that seed; the trees of all seeds grow in the same Spark jobs, grouped
-    by seed, each with its own thresholds.
+    Each valid row carries the list of seeds whose training set it belongs
+    to; the trees of all seeds grow in the same Spark jobs, each with its
+    own thresholds, and rows are stored once, not once per seed.
     """
     valid = valid_labelled_records(spark, base_dir)
     seed_arr = F.array(*[F.lit(s) for s in seeds])
-    expanded = valid.select("record_id", "label", *RECORD_FEATURES.columns, F.explode(seed_arr).alias("seed"))
-    bucket = F.conv(
-        F.substring(F.md5(F.concat_ws(":", F.col("seed").cast("string"), F.col("record_id").cast("string"))), 1, 8), 16, 10
-    ).cast("bigint") % 10000
-    flagged = expanded.withColumn("is_train", bucket < F.lit(TRAIN_BUCKETS))
-    ts = prepare_training(flagged.where("is_train"), RECORD_FEATURES, by=["seed"])
+    tagged = valid.select(
+        "label",
+        *RECORD_FEATURES.columns,
+        F.filter(seed_arr, lambda s: _seed_bucket(s) < F.lit(TRAIN_BUCKETS)).alias("train_seeds"),
+        F.filter(seed_arr, lambda s: _seed_bucket(s) >= F.lit(TRAIN_BUCKETS)).alias("test_seeds"),
+    )
+    ts = prepare_overlapping_training(tagged, RECORD_FEATURES, "train_seeds", group="seed")
     try:
         trees = train(ts)
     finally:
         ts.release()
-    test = flagged.where(~F.col("is_train"))
+    test = tagged.select("label", *RECORD_FEATURES.columns, F.explode("test_seeds").alias("seed"))
     scored = predict_grouped(test, trees, ["seed"], RECORD_FEATURES)
-    counts = flagged.groupBy("seed").agg(F.count_if("is_train").alias("n_train"))
+    counts = tagged.select(F.explode("train_seeds").alias("seed")).groupBy("seed").agg(F.count(F.lit(1)).alias("n_train"))
     acc = scored.groupBy("seed").agg(*accuracy_columns())
-    return counts.join(acc, "seed", "left").select(
+    all_seeds = spark.createDataFrame([(s,) for s in seeds], "seed int")
+    return all_seeds.join(counts, "seed", "left").join(acc, "seed", "left").select(
         F.col("seed").cast("int"),
-        "n_train",
+        F.coalesce("n_train", F.lit(0)).cast("long").alias("n_train"),
         F.coalesce("n", F.lit(0)).cast("long").alias("n_test"),
         F.coalesce("n_correct", F.lit(0)).cast("long").alias("n_correct"),
         "accuracy",
@@ -199,18 +207,19 @@ def split_seed_sweep(spark: SparkSession, base_dir: str, seeds: Sequence[int] =
 def kfold_accuracy(spark: SparkSession, base_dir: str, folds: int = 10, seed: int = DEFAULT_SEED) -> DataFrame:
     """k-fold cross-validated accuracy; the fold is the split bucket mod k.
 
-    Every row joins the training set of each fold but its own, so all k
-    trees grow together in the same Spark jobs, grouped by held-out fold.
+    Each row trains the trees of every fold but its own. All k trees grow
+    together in the same Spark jobs, grouped by held-out fold, with rows
+    stored once rather than k - 1 times.
     """
     valid = valid_labelled_records(spark, base_dir).withColumn("fold", (split_bucket("record_id", seed) % folds).cast("int"))
     others = F.filter(F.sequence(F.lit(0), F.lit(folds - 1)), lambda k: k != F.col("fold"))
-    train_rows = valid.select("label", *RECORD_FEATURES.columns, F.explode(others).alias("held_out"))
-    ts = prepare_training(train_rows, RECORD_FEATURES, by=["held_out"])
+    rows = valid.select("label", "fold", *RECORD_FEATURES.columns, others.alias("train_for"))
+    ts = prepare_overlapping_training(rows, RECORD_FEATURES, "train_for", group="held_out")
     try:
         trees = train(ts)
     finally:
         ts.release()
-    test = valid.withColumn("held_out", F.col("fold"))
+    test = rows.withColumn("held_out", F.col("fold"))
     scored = predict_grouped(test, trees, ["held_out"], RECORD_FEATURES)
     acc = scored.groupBy("fold").agg(*accuracy_columns())
     return acc.select(F.col("fold").cast("int"), "n", "n_correct", "accuracy")

@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from entree.operators.ordering import next_within_key
 from entree.operators.tree import fit_tree, predict
 from entree.plans.inputs import RECORD_FEATURES, records, valid_labelled_records, with_record_split
 from entree.sources.records import read_table
@@ -100,21 +101,27 @@ def label_history(spark: SparkSession, base_dir: str, output: str | None = None)
     """Slowly changing history of each sample's confirmed diagnosis.
 
     One row per distinct update with ``valid_from`` (its confirmation) and
-    ``valid_to`` (the next update's, null for the current one). The window
-    is partitioned by sample, so each sample's updates are ordered
-    independently. With ``output`` the table is written (overwritten).
+    ``valid_to`` (the next update's, null for the current one). Updates are
+    ordered with :func:`entree.operators.ordering.next_within_key`, so a
+    sample with a very long history is split over several tasks. With
+    ``output`` the table is written (overwritten).
     """
     updates = distinct_updates(read_table(spark, base_dir, "diagnosis_updates"))
-    w = Window.partitionBy("record_id").orderBy("confirmed_at", "update_id")
-    nxt = F.lead("confirmed_at").over(w)
-    history = updates.select(
+    ordered = next_within_key(
+        updates.select("record_id", "update_id", "diagnosis", "confirmed_at"),
+        "record_id",
+        ["confirmed_at", "update_id"],
+        "confirmed_at",
+        "valid_to",
+    )
+    history = ordered.select(
         "record_id",
         "update_id",
         "diagnosis",
         F.col("confirmed_at").alias("valid_from"),
-        nxt.alias("valid_to"),
-    ).withColumn("is_current", F.col("valid_to").isNull())
-    # lead() is null only on the last update of a sample, so is_current marks it.
+        "valid_to",
+        F.col("valid_to").isNull().alias("is_current"),
+    )
     if output:
         history.write.mode("overwrite").parquet(output)
         return spark.read.parquet(output)

@@ -73,3 +73,24 @@ def test_parse_decimal_and_integer(spark):
     df = spark.createDataFrame([(k,) for k in ints], "t string")
     got = {r[0]: r[1] for r in df.select("t", parse_integer("t")).collect()}
     assert got == ints
+
+
+def test_next_within_key_handles_a_hot_key(spark):
+    import random
+
+    from entree.operators.ordering import next_within_key
+
+    rng = random.Random(5)
+    # One key holds most rows, so range partitioning cuts it into slices.
+    rows = [(1 if i % 3 else rng.randint(2, 20), i, rng.randint(0, 50)) for i in range(3000)]
+    df = spark.createDataFrame(rows, "k long, id long, t long")
+    got = {r.id: r.nxt for r in next_within_key(df, "k", ["t", "id"], "t", "nxt").collect()}
+    by_key = {}
+    for k, i, t in rows:
+        by_key.setdefault(k, []).append((t, i))
+    expected = {}
+    for k, items in by_key.items():
+        items.sort()
+        for pos, (t, i) in enumerate(items):
+            expected[i] = items[pos + 1][0] if pos + 1 < len(items) else None
+    assert got == expected

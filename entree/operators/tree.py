@@ -33,6 +33,7 @@ excluded and each level takes one job.
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from decimal import ROUND_HALF_UP, Decimal
@@ -371,6 +372,81 @@ def _decide(state: _GroupState, max_depth: int, reuse: str) -> tuple[dict[int, N
     return nodes, frontier
 
 
+def _int_array(values: Sequence) -> str:
+    text = ",".join("true" if v is True else "false" if v is False else str(v) for v in values)
+    kind = "BOOLEAN" if values and isinstance(values[0], bool) else "INT"
+    return f"CAST(split('{text}', ',') AS ARRAY<{kind}>)"
+
+
+def _pass_sql(
+    view: str,
+    keys: Sequence[tuple],
+    partial: Mapping[tuple, dict[int, Node]],
+    frontiers: Mapping[tuple, set[int]],
+    max_depth: int,
+    n_features: int,
+    counting: str,
+) -> str:
+    """One training pass as SQL over the persisted observations.
+
+    Routes rows with the partial trees held in constant arrays (as
+    :func:`_frontier_expression` does), keeps rows on the frontier, and
+    returns ``__gidx, node_id, feature_idx``, the four side counts and the
+    parent's row counts.
+    """
+    stride = 2 ** (max_depth + 1)
+    feature_at = [-1] * (len(keys) * stride)
+    on_frontier = [False] * (len(keys) * stride)
+    for g, key in enumerate(keys):
+        for n, node in partial[key].items():
+            if node.is_split:
+                feature_at[g * stride + n] = node.feature_idx
+        for n in frontiers[key]:
+            on_frontier[g * stride + n] = True
+    feat = _int_array(feature_at)
+    front = _int_array(on_frontier)
+    slot = f"CAST(__gidx * {stride} + node AS INT)"
+    route = (
+        f"aggregate(array_repeat(0, {max_depth}), CAST(1 AS BIGINT), (node, step) -> "
+        f"CASE WHEN get({feat}, {slot}) >= 0 "
+        f"THEN node * 2 + CAST(get(obs, get({feat}, {slot})).`right` AS BIGINT) ELSE node END)"
+    )
+    head = f"""
+WITH routed AS (SELECT __gidx, label, obs, {route} AS node_id FROM {view}),
+kept AS (SELECT * FROM routed WHERE get({front}, CAST(__gidx * {stride} + node_id AS INT)))
+"""
+    if counting == "rows":
+        rights = ", ".join(f"sum(CAST(get(obs, {i}).`right` AS BIGINT)) AS r{i}" for i in range(n_features))
+        r_list = ", ".join(f"r{i}" for i in range(n_features))
+        return head + f""",
+per_label AS (SELECT __gidx, node_id, label, count(*) AS n, {rights} FROM kept GROUP BY __gidx, node_id, label),
+long AS (SELECT __gidx, node_id, label, n, t.pos AS feature_idx, t.r AS r
+         FROM per_label LATERAL VIEW posexplode(array({r_list})) t AS pos, r)
+SELECT __gidx, node_id, CAST(feature_idx AS INT) AS feature_idx,
+  sum(CASE WHEN label = 1 THEN n - r ELSE 0 END) AS left_pos,
+  sum(CASE WHEN label = 0 THEN n - r ELSE 0 END) AS left_neg,
+  sum(CASE WHEN label = 1 THEN r ELSE 0 END) AS right_pos,
+  sum(CASE WHEN label = 0 THEN r ELSE 0 END) AS right_neg,
+  sum(CASE WHEN label = 1 THEN n ELSE 0 END) AS parent_pos,
+  sum(CASE WHEN label = 0 THEN n ELSE 0 END) AS parent_neg
+FROM long GROUP BY __gidx, node_id, feature_idx
+"""
+    return head + """,
+cells AS (SELECT __gidx, node_id, label, t.pos AS feature_idx, t.o.value AS value, t.o.`right` AS is_right
+          FROM kept LATERAL VIEW posexplode(obs) t AS pos, o),
+pairs AS (SELECT __gidx, node_id, feature_idx, is_right, label, value, count(*) AS n
+          FROM cells GROUP BY __gidx, node_id, feature_idx, is_right, label, value)
+SELECT __gidx, node_id, CAST(feature_idx AS INT) AS feature_idx,
+  count_if(NOT is_right AND label = 1) AS left_pos,
+  count_if(NOT is_right AND label = 0) AS left_neg,
+  count_if(is_right AND label = 1) AS right_pos,
+  count_if(is_right AND label = 0) AS right_neg,
+  sum(CASE WHEN label = 1 THEN n ELSE 0 END) AS parent_pos,
+  sum(CASE WHEN label = 0 THEN n ELSE 0 END) AS parent_neg
+FROM pairs GROUP BY __gidx, node_id, feature_idx
+"""
+
+
 def _stored_side(f: Column) -> Column:
     """The precomputed side flag of feature ``f`` in the persisted observations."""
     return F.get(F.col("obs"), f).getField("right")
@@ -431,10 +507,20 @@ class TrainingSet:
     keys: list = field(default_factory=list)
     overlapping: bool = False
     _thr: Column | None = field(default=None, repr=False)
+    _view: str | None = field(default=None, repr=False)
 
     def release(self) -> None:
+        if self._view:
+            self.obs.sparkSession.catalog.dropTempView(self._view)
         self.obs.unpersist()
 
+    def view_name(self) -> str:
+        """A temporary view of the persisted observations, for SQL passes."""
+        if not self._view:
+            self._view = f"entree_training_{uuid.uuid4().hex}"
+            self.obs.createOrReplaceTempView(self._view)
+        return self._view
+
     def threshold_array(self) -> Column:
         """All groups' thresholds as one constant array, indexed ``gidx * n_features + f``."""
         if self._thr is None:
@@ -580,12 +666,15 @@ def train(
             route = _frontier_expression(keys, partial, frontiers, max_depth, ts.goes_right)
             routed = base.withColumn("node_id", route).where(F.col("node_id").isNotNull())
             rows = ts.observations(routed, ["node_id"])
+            stats = side_statistics(rows, ts.features.size, ["__gidx", "node_id"], counting)
         else:
-            route = _frontier_expression(keys, partial, frontiers, max_depth, _stored_side)
-            rows = ts.obs.withColumn("node_id", route).where(F.col("node_id").isNotNull())
+            # One SQL statement per pass: the whole pass is planned at once.
+            stats = ts.obs.sparkSession.sql(
+                _pass_sql(ts.view_name(), keys, partial, frontiers, max_depth, ts.features.size, counting)
+            )
         # Only the per-node, per-feature counts come back; gains are computed
         # from them here, on a table of at most groups x nodes x features rows.
-        result = side_statistics(rows, ts.features.size, ["__gidx", "node_id"], counting).collect()
+        result = stats.collect()
         for key, frontier in frontiers.items():
             states[key].computed |= frontier
         for r in result:

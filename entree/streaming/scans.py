@@ -15,7 +15,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -61,17 +60,25 @@ def _first_arrival_step(ttl_ms: int):
         if state.hasTimedOut:
             state.remove()
             return
-        pdf = pd.concat(list(batches), ignore_index=True)
-        if pdf.empty:
+        # Copies arrive in Arrow batches; only the earliest row and a count
+        # are kept, so a heavily redelivered event never sits in memory whole.
+        best, copies = None, 0
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            copies += len(pdf)
+            first = pdf.sort_values("ingest_time", kind="stable").iloc[[0]]
+            if best is None or first["ingest_time"].iloc[0] < best["ingest_time"].iloc[0]:
+                best = first
+        if best is None:
             return
+        row = best.copy()
         if state.exists:
-            row = pdf.iloc[[0]].copy()
             row["is_first"] = False
         else:
-            row = pdf.sort_values("ingest_time", kind="stable").iloc[[0]].copy()
             row["is_first"] = True
             state.update((True,))
-        row["copies"] = len(pdf)
+        row["copies"] = copies
         watermark = state.getCurrentWatermarkMs()
         if watermark and watermark > 0:
             state.setTimeoutTimestamp(watermark + ttl_ms)

@@ -436,3 +436,23 @@ PER_SITE_BEST_SPLIT_SQL = SITE_CANDIDATES_SQL + (
 TOP_GAIN_FEATURES_BY_SITE_SQL = SITE_CANDIDATES_SQL + (
     "SELECT site_code, CAST(rank AS INTEGER) AS rank, feature_idx, gain FROM ranked WHERE rank <= 5"
 )
+
+_EMBEDDING_ROWS_SQL = f"""
+WITH valid AS (
+  SELECT vec_id, embedding, CAST(CASE WHEN label < 5 THEN 1 ELSE 0 END AS INTEGER) AS label
+  FROM embeddings
+  WHERE label IS NOT NULL AND embedding IS NOT NULL AND len(embedding) = {EMBEDDING_DIMENSIONS}
+    AND list_bool_and(list_transform(embedding, lambda x: coalesce(isfinite(x), false)))
+), train AS (
+  SELECT * FROM valid WHERE CAST(('0x' || substr(md5('42:' || CAST(vec_id AS VARCHAR)), 1, 8)) AS BIGINT) % 10000 < 7000
+), obs AS (
+  SELECT CAST(unnest(range({EMBEDDING_DIMENSIONS})) AS INTEGER) AS feature_idx, CAST(unnest(embedding) AS DOUBLE) AS value, label
+  FROM train
+)"""
+# The embedding rows feed the same candidate chain as the record features.
+EMBEDDING_BEST_DIMENSION_SQL = (
+    _EMBEDDING_ROWS_SQL
+    + TRAINING_OBSERVATIONS_SQL[TRAINING_OBSERVATIONS_SQL.index(", thr AS (") :]
+    + "SELECT feature_idx, threshold, gain, left_pos, left_neg, right_pos, right_neg FROM ranked "
+    "ORDER BY round(gain, 12) DESC, CAST(feature_idx AS VARCHAR) DESC LIMIT 1"
+)

@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from entree.llm.license_scan import find_licenses
 from entree.llm.line_dedup import remove_shared_lines
+from entree.llm.packing import pack_documents
 from entree.llm.quality_rules import judge_quality
 from entree.llm.source_mix import mix_sources, taken_words
+from entree.llm.token_counts import count_tokens
+from entree.llm.token_files import read_token_files, write_token_files
+from entree.llm.toxicity import toxicity_of_documents
 
 
 def documents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -50,3 +56,33 @@ def source_mixture(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many words of each document a mix with the given source weights takes, repeats counted."""
     mix = mix_sources(documents(spark, base_dir))
     return mix.select("doc_id", "size", "source_size", "target", taken_words(F.col("pieces")).alias("taken"))
+
+
+def packed_sequences(spark: SparkSession, base_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """The place of every piece of every document in sequences of 4096 tokens."""
+    tokenizer = f"{tokenizers or os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
+    packed = pack_documents(documents(spark, base_dir), tokenizer, end_id=2, max_tokens=4096)
+    return packed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+
+
+def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Toxicity of every document, learnt from two thirds of the labels; the rest is held out for evaluation."""
+    labels = spark.read.parquet(f"{base_dir}/labels.parquet")
+    held_out = lambda doc_id: F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 3 == 1, F.lit(False))
+    scored = toxicity_of_documents(documents(spark, base_dir), labels.where(~held_out("doc_id")), threshold=0.7)
+    predicted = (F.col("score") >= 0.7).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out("doc_id").alias("held_out"), "score", predicted, "spans")
+
+
+def token_counts(spark: SparkSession, base_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Bytes and tokens per document, and which documents exceed a context of 4096 tokens."""
+    model = f"{tokenizers or os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model"
+    counted = count_tokens(documents(spark, base_dir), model)
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 4096).alias("over_limit"))
+
+
+def token_file_round_trip(spark: SparkSession, base_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Write all documents as token files and report what a reader of the files finds."""
+    tokenizer = f"{tokenizers or os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
+    files = write_token_files(documents(spark, base_dir), tokenizer, end_id=0)
+    return read_token_files(files).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

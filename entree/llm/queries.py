@@ -7,8 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from entree.llm.embedding_dedup import link_vectors
 from entree.llm.license_scan import find_licenses
 from entree.llm.line_dedup import remove_shared_lines
+from entree.llm.ngram_join import similar_documents
 from entree.llm.packing import pack_documents
 from entree.llm.quality_rules import judge_quality
 from entree.llm.source_mix import mix_sources, taken_words
@@ -86,3 +88,14 @@ def token_file_round_trip(spark: SparkSession, base_dir: str, tokenizers: str |
     tokenizer = f"{tokenizers or os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
     files = write_token_files(documents(spark, base_dir), tokenizer, end_id=0)
     return read_token_files(files).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def similar_document_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The group of each document among all that share most of their four-word runs."""
+    return similar_documents(documents(spark, base_dir), words=4, percent=85)
+
+
+def linked_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Near-duplicate links of every vector, and the one vector of each group that stays."""
+    linked = link_vectors(spark.read.parquet(f"{base_dir}/embeddings.parquet"), similarity=0.9)
+    return linked.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))

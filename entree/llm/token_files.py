@@ -146,5 +146,5 @@ def read_token_files(files: DataFrame) -> DataFrame:
                         columns = [doc_ids, pa.array(starts[at : at + 256]), pa.array(some["n"].astype(np.int64)), pa.array(ids, pa.binary())]
                         yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "n_tokens", "ids"])
 
-    spread = files.select("file", "start").repartition("file")
+    spread = files.select("file", "start").repartition(max(1, files.count()), "file")
     return spread.mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")

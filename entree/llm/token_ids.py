@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 import re
 from functools import lru_cache
 from itertools import islice
@@ -12,12 +13,22 @@ import numpy as np
 #: Pieces of a text for byte-level tokenizers: a word with the one space before it, a single line feed, or
 #: whatever surrounds longer white space. These tokenizers never join characters across such a border.
 SPACED = re.compile(r" ?\S+(?:(?:\s{2,}|[^\S \n])\S*)*|\n(?!\s)|\s+\S*(?:(?:\s{2,}|[^\S \n])\S*)*")
+#: Texts without these have single spaces and line feeds only and can be cut by plain replacement.
+LONGER_SPACES = ["  ", " \n", "\n ", "\n\n", "\0", *(c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n")]
+
+
+def cut_spaced(text: str) -> list[str]:
+    """The pieces of ``SPACED``; an empty one may come with them."""
+    for space in LONGER_SPACES:
+        if space in text:
+            return SPACED.findall(text)
+    return text.replace("\n", "\0\n\0").replace(" ", "\0 ").split("\0")
 
 
 class TokenIds:
     """Encodes texts with one tokenizer file; ids are little-endian unsigned 32-bit integers."""
 
-    def __init__(self, path: str, keep: int = 400_000):
+    def __init__(self, path: str, keep: int = 700_000):
         from tokenizers import Tokenizer
 
         self.tokenizer, self.keep = Tokenizer.from_file(path), keep
@@ -29,7 +40,7 @@ class TokenIds:
         self.cut = self.plain = None
         marks = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
         if splitter.get("type") == "ByteLevel" and splitter["use_regex"] and not splitter["add_prefix_space"] and not layout["normalizer"]:
-            self.cut, self.plain, self.joint = SPACED.findall, lambda c: c[0] == " " and c[1:].isalpha(), ""
+            self.cut, self.plain, self.joint = cut_spaced, lambda c: c[0] == " " and c[1:].isalpha(), ""
             marks[[i for token, i in vocab.items() if token[0] == "Ġ"]] = True
         elif layout["model"].get("end_of_word_suffix") and splitter.get("pretokenizers", [{}])[0].get("behavior") == "Removed":
             # White space only separates here, and each word ends with a token that says so.
@@ -81,11 +92,12 @@ class TokenIds:
 
 @lru_cache(maxsize=2)
 def token_ids(path: str) -> TokenIds:
-    """The encoder of this worker process for a tokenizer file."""
+    """The encoder of this worker process for a tokenizer file; Spark gives it one core, so it starts no threads."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return TokenIds(path)
 
 
-def encoded(batches, path: str, end_id: int, size: int = 128):
+def encoded(batches, path: str, end_id: int, size: int = 512):
     """(doc_ids, ids) of slices of Arrow batches with columns ``doc_id`` and ``text``; null is an empty text.
 
     ``end_id`` is appended to the ids of every text.

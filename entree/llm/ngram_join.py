@@ -24,7 +24,7 @@ from entree.llm.shared import written
 
 #: Frequencies of n-grams are counted in this many slots, by hash. They only order n-grams, so that two in
 #: one slot cost time, not results.
-SLOTS = 1 << 20
+SLOTS = 1 << 23
 PARTS = 16
 
 
@@ -55,40 +55,53 @@ def _texts(batches, size: int = 256):
             yield part.column("doc_id"), part.column("text").to_pylist()
 
 
-def frequency_levels(docs: DataFrame, words: int) -> np.ndarray:
-    """For each slot, 0 if its n-grams are as frequent as most, else about the logarithm of how much more.
+def slot_totals(rows: DataFrame, slots) -> np.ndarray:
+    """How often each slot occurs; ``slots`` makes arrays of slots from a task's Arrow batches.
 
-    Every task adds up its texts; the result has a fixed size.
+    Every task adds up its own rows, so that only tables of a fixed size are added and sent to the driver.
     """
 
     def count(batches):
-        slots = np.zeros(SLOTS, dtype=np.uint32)
-        for _, texts in _texts(batches):
-            for text in texts:
-                slots[(shingles(text, words) % SLOTS).astype(np.int64)] += 1
-        if slots.any():
-            packed = [zlib.compress(part.tobytes(), 1) for part in np.split(slots, PARTS)]
+        own = np.zeros(SLOTS, dtype=np.uint32)
+        for found in slots(batches):
+            np.add.at(own, found, 1)
+        if own.any():
+            # Bytes of one weight stand together, as most of the higher ones are zero.
+            packed = [zlib.compress(part.view(np.uint8).reshape(-1, 4).T.tobytes(), 1) for part in np.split(own, PARTS)]
             yield pa.RecordBatch.from_pydict({"part": list(range(PARTS)), "counts": packed})
 
     def add(parts):
-        total = sum(np.frombuffer(zlib.decompress(c), dtype=np.uint32).astype(np.uint64) for c in parts.column("counts").to_pylist())
+        total = np.zeros(SLOTS // PARTS, dtype=np.uint32)
+        for counts in parts.column("counts"):
+            planes = np.frombuffer(zlib.decompress(counts.as_py()), dtype=np.uint8).reshape(4, -1)
+            total += np.ascontiguousarray(planes.T).view(np.uint32).ravel()
         return pa.table({"part": [parts.column("part")[0].as_py()], "counts": [total.tobytes()]})
 
-    rows = docs.select("doc_id", "text").mapInArrow(count, "part long, counts binary")
-    total = np.zeros((PARTS, SLOTS // PARTS), dtype=np.uint64)
-    for row in rows.groupBy("part").applyInArrow(add, "part long, counts binary").collect():
-        total[row["part"]] = np.frombuffer(row["counts"], dtype=np.uint64)
-    usual = 4 * total.mean() + 8
-    return np.ceil(np.log2(np.maximum(total.ravel() / usual, 1))).astype(np.uint8)
+    counted = rows.mapInArrow(count, "part long, counts binary")
+    total = np.zeros((PARTS, SLOTS // PARTS), dtype=np.uint32)
+    for row in counted.groupBy("part").applyInArrow(add, "part long, counts binary").collect():
+        total[row["part"]] = np.frombuffer(row["counts"], dtype=np.uint32)
+    return total.ravel()
+
+
+def frequency_levels(docs: DataFrame, words: int) -> np.ndarray:
+    """For each slot, 0 if its n-grams are as frequent as most, else about the logarithm of how much more."""
+
+    def slots(batches):
+        for _, texts in _texts(batches):
+            yield (np.concatenate([shingles(text, words) for text in texts]) % SLOTS).astype(np.int64)
+
+    total = slot_totals(docs.select("doc_id", "text"), slots)
+    return np.ceil(np.log2(np.maximum(total / np.float32(1.5 * total.mean() + 4), 1))).astype(np.uint8)
 
 
 def prefixes(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """(doc_id, n_shingles, set_hash, prefix) of every document; the prefix is long enough for ``percent``."""
+    """(doc_id, n_shingles, set_hash, prefix_hash, prefix) of every document, with a prefix that serves ``percent``."""
     levels = docs.sparkSession.sparkContext.broadcast(frequency_levels(docs, words))
 
     def scan(batches):
         for doc_ids, texts in _texts(batches):
-            sizes, hashes, starts = [], [], []
+            sizes, hashes, start_hashes, starts = [], [], [], []
             for text in texts:
                 own = shingles(text, words)
                 keep = len(own) - math.ceil(len(own) * percent / 100) + 1 if len(own) else 0
@@ -96,39 +109,60 @@ def prefixes(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 sizes.append(len(own))
                 hashes.append(xxhash.xxh3_128_digest(own.tobytes()))
                 starts.append(own[order].view(np.int64))
-            columns = [doc_ids, pa.array(sizes, pa.int64()), pa.array(hashes, pa.binary()), pa.array(starts, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_hash", "prefix"])
+                start_hashes.append(xxhash.xxh3_128_digest(starts[-1].tobytes()))
+            columns = [doc_ids, pa.array(sizes, pa.int64()), pa.array(hashes, pa.binary()), pa.array(start_hashes, pa.binary()), pa.array(starts, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_hash", "prefix_hash", "prefix"])
 
-    return docs.select("doc_id", "text").mapInArrow(scan, "doc_id long, n_shingles long, set_hash binary, prefix array<long>")
+    return docs.select("doc_id", "text").mapInArrow(scan, "doc_id long, n_shingles long, set_hash binary, prefix_hash binary, prefix array<long>")
 
 
-def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
-    """(doc_id, shingles) with the sorted hashes as binary."""
+def id_slots(doc_ids: pa.Array) -> np.ndarray:
+    """A slot for each id; null has that of 0."""
+    ids = doc_ids.cast(pa.int64()).fill_null(0).to_numpy(zero_copy_only=False).astype(np.uint64)
+    return (ids * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(41)).astype(np.int64)
 
-    def scan(batches):
-        for doc_ids, texts in _texts(batches):
-            yield pa.RecordBatch.from_arrays([doc_ids, pa.array([shingles(t, words).tobytes() for t in texts], pa.binary())], ["doc_id", "shingles"])
 
-    return docs.select("doc_id", "text").mapInArrow(scan, "doc_id long, shingles binary")
+def packed_set(hashes: np.ndarray) -> bytes:
+    """The upper 40 bits of sorted hashes, their first bytes apart as these compress well."""
+    short = hashes >> np.uint64(24)
+    return (short >> np.uint64(32)).astype(np.uint8).tobytes() + short.astype(np.uint32).tobytes()
+
+
+def unpacked_set(packed: bytes) -> np.ndarray:
+    n = len(packed) // 5
+    upper = np.frombuffer(packed, dtype=np.uint8, count=n).astype(np.uint64)
+    return upper << np.uint64(32) | np.frombuffer(packed[n:], dtype=np.uint32)
+
 
+def similar_pairs(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs (a, b) of ids whose texts have ``100 * intersection >= percent * union`` n-grams.
 
-def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets have ``100 * intersection >= percent * union``."""
+    Only texts whose id may be in a pair, by a table of slots, are turned into sets and sent to their pairs.
+    Sets of 40-bit hashes are compared, in which two n-grams of a pair of texts practically never coincide.
+    """
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
+    wanted = slot_totals(ids, lambda batches: (id_slots(batch.column(0)) for batch in batches)) > 0
+    wanted = docs.sparkSession.sparkContext.broadcast(np.packbits(wanted))
+
+    def scan(batches):
+        listed = np.unpackbits(wanted.value).astype(bool)
+        for batch in batches:
+            some = batch.filter(pa.array(listed[id_slots(batch.column("doc_id"))]))
+            for doc_ids, texts in _texts([some]):
+                yield pa.RecordBatch.from_arrays([doc_ids, pa.array([packed_set(shingles(t, words)) for t in texts], pa.binary())], ["doc_id", "shingles"])
 
     def compare(batches):
         for batch in batches:
             hit = []
-            for a, b in zip(batch.column("set_a"), batch.column("set_b")):
-                x, y = (np.frombuffer(s.as_buffer(), dtype=np.uint64) for s in (a, b))
-                if len(x) > len(y):
-                    x, y = y, x
-                places = np.searchsorted(y, x)
-                both = int((y[np.minimum(places, len(y) - 1)] == x).sum())
+            for a, b in zip(batch.column("set_a").to_pylist(), batch.column("set_b").to_pylist()):
+                x, y = sorted((unpacked_set(a), unpacked_set(b)), key=len)
+                both = int((y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x).sum())
                 hit.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(hit, pa.bool_()))
 
+    sets = docs.select("doc_id", "text").mapInArrow(scan, "doc_id long, shingles binary")
     sides = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
-    return sides.select("a", "b", "set_a", "set_b").mapInArrow(compare, "a long, b long")
+    return sides.select("a", "b", "set_a", "set_b").mapInArrow(compare, "a long, b long").distinct()
 
 
 def possible(n_a, at_a, n_b, at_b, percent: int):
@@ -145,26 +179,27 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     texts have no n-grams and no links. Rows that repeat a ``doc_id`` are linked as one document; a null
     ``doc_id`` is linked with nothing.
     """
+    docs = docs.select("doc_id", "text")
     scanned = written(prefixes(docs, words, percent))
+    # Equal sets are one class; classes of equal size and prefix are one group. Both are named after their first document.
     filled = scanned.where("n_shingles > 0 and doc_id is not null")
-    # Equal sets are one class; classes of equal size and prefix are one group, named after its first member.
-    classes = filled.groupBy("n_shingles", "set_hash").agg(F.min("doc_id").alias("class_id"), F.min("prefix").alias("prefix"))
-    classes = written(classes)
-    groups = written(classes.groupBy("n_shingles", "prefix").agg(F.min("class_id").alias("group_id")))
-    members = classes.join(groups, ["n_shingles", "prefix"]).select("class_id", "group_id", F.col("n_shingles").alias("n"))
+    classes = written(filled.groupBy("n_shingles", "set_hash", "prefix_hash").agg(F.min("doc_id").alias("class_id")))
+    groups = classes.groupBy("n_shingles", "prefix_hash").agg(F.min("class_id").alias("group_id"))
+    members = classes.join(groups, ["n_shingles", "prefix_hash"]).select("class_id", "group_id", F.col("n_shingles").alias("n"))
     members = written(members)
 
-    grams = groups.select("group_id", F.col("n_shingles").alias("n"), F.posexplode("prefix").alias("at", "gram"))
-    centre = grams.groupBy("gram").agg(F.count("*").alias("n_groups"), F.min(F.struct("at", "group_id")).alias("centre")).where("n_groups > 1")
-    shared = written(grams.join(centre, "gram").select("gram", "at", "group_id", "n", F.col("centre.group_id").alias("centre")))
+    heads = filled.join(members.select(F.col("group_id").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    grams = heads.select(F.col("doc_id").alias("group_id"), F.col("n_shingles").alias("n"), F.posexplode("prefix").alias("at", "gram"))
+    centre = grams.groupBy("gram").agg(F.count("*").alias("n_groups"), F.min(F.struct("at", "group_id", "n")).alias("centre")).where("n_groups > 1")
+    shared = written(grams.join(centre, "gram").select("gram", "at", "group_id", "n", "centre"))
 
     in_group = members.where("class_id <> group_id").select(F.col("class_id").alias("a"), F.col("group_id").alias("b"))
-    stars = written(shared.where("group_id <> centre").select(F.col("group_id").alias("a"), F.col("centre").alias("b")).union(in_group).distinct())
-    # Only documents that share an n-gram of their prefix, or a group, can be part of a link.
-    alike = shared.select("group_id").union(in_group.select("b")).distinct()
-    compared = members.join(alike, "group_id").select(F.col("class_id").alias("doc_id"))
-    sets = written(shingle_sets(docs.join(compared, "doc_id").dropDuplicates(["doc_id"]), words))
-    links = written(similar_pairs(stars, sets, percent))
+    # Each group is first compared with the one whose shared n-grams come first, which is most like the original.
+    close = possible(F.col("n"), F.col("at"), F.col("centre.n"), F.col("centre.at"), percent)
+    nearest = shared.where((F.col("group_id") != F.col("centre.group_id")) & close).groupBy("group_id").agg(F.min("centre").alias("centre"))
+    stars = written(nearest.select(F.col("group_id").alias("a"), F.col("centre.group_id").alias("b")).union(in_group))
+    texts = docs.where("doc_id is not null")
+    links = written(similar_pairs(stars, texts, words, percent))
 
     joined = components(links)
     placed = members.join(joined.toDF("class_id", "joined"), "class_id", "left").withColumn("joined", F.coalesce("joined", "class_id"))
@@ -181,8 +216,8 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
         (F.col("class_id_a") > F.col("class_id_b")) & (F.col("joined_a") != F.col("joined_b"))
         & possible(F.col("n_a"), F.col("at_a"), F.col("n_b"), F.col("at_b"), percent)
     )
-    rest = meet.select(F.col("class_id_a").alias("a"), F.col("class_id_b").alias("b")).distinct()
-    links = links.union(similar_pairs(rest, sets, percent))
+    rest = written(meet.select(F.col("class_id_a").alias("a"), F.col("class_id_b").alias("b")).distinct())
+    links = links.union(similar_pairs(rest, texts, words, percent))
 
     whole = components(links).toDF("class_id", "component_id")
     found = classes.join(whole, "class_id", "left").select("n_shingles", "set_hash", F.coalesce("component_id", "class_id").alias("component_id"))

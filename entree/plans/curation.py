@@ -22,10 +22,11 @@ from entree.sources.records import read_table
 def latest_per_key(df: DataFrame, key: str, order: list[str]) -> DataFrame:
     """One row per key: the row with the greatest ``order`` tuple; all columns kept.
 
-    Ties on the whole ordering keep one of the tied rows.
+    Ties on the whole ordering go to the row with the greatest other values,
+    so that the result does not depend on the order of the input.
     """
     others = [c for c in df.columns if c != key]
-    ordering = F.struct(*[F.col(c) for c in order])
+    ordering = F.struct(*[F.col(c) for c in [*order, *(c for c in others if c not in order)]])
     best = df.groupBy(key).agg(F.max_by(F.struct(*[F.col(c) for c in others]), ordering).alias("__row"))
     return best.select(key, *[F.col("__row").getField(c).alias(c) for c in others]).select(*df.columns)
 
@@ -113,6 +114,7 @@ def label_history(spark: SparkSession, base_dir: str, output: str | None = None)
         ["confirmed_at", "update_id"],
         "confirmed_at",
         "valid_to",
+        F.date_trunc("month", "confirmed_at"),
     )
     history = ordered.select(
         "record_id",

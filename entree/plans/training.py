@@ -222,7 +222,10 @@ def kfold_accuracy(spark: SparkSession, base_dir: str, folds: int = 10, seed: in
     test = rows.withColumn("held_out", F.col("fold"))
     scored = predict_grouped(test, trees, ["held_out"], RECORD_FEATURES)
     acc = scored.groupBy("fold").agg(*accuracy_columns())
-    return acc.select(F.col("fold").cast("int"), "n", "n_correct", "accuracy")
+    all_folds = spark.createDataFrame([(k,) for k in range(folds)], "fold int")
+    return all_folds.join(acc, "fold", "left").select(
+        "fold", F.coalesce("n", F.lit(0)).cast("long").alias("n"), F.coalesce("n_correct", F.lit(0)).cast("long").alias("n_correct"), "accuracy"
+    )
 
 
 def per_site_trees(spark: SparkSession, base_dir: str) -> DataFrame:

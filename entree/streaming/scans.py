@@ -151,10 +151,11 @@ def _process_batch(out_dir: str, tree: Tree | None, outputs: Sequence[str]):
                     f"{out_dir}/quarantine",
                 )
             if "late" in outputs:
-                delay = F.floor((F.unix_micros("ingest_time") - F.unix_micros("event_time")) / F.lit(1_000_000)).cast("long")
+                micros = F.unix_micros("ingest_time") - F.unix_micros("event_time")
+                delay = F.floor(micros / F.lit(1_000_000)).cast("long")
                 late = first.groupBy("site_code", utc_date("event_time").alias("day")).agg(
                     F.count(F.lit(1)).alias("n_events"),
-                    F.count_if(delay > F.lit(LATE_AFTER_SECONDS)).alias("n_late"),
+                    F.count_if(micros > F.lit(LATE_AFTER_SECONDS * 1_000_000)).alias("n_late"),
                     F.max(delay).alias("max_delay_seconds"),
                 )
                 write_batch(late, batch_id, f"{out_dir}/late")

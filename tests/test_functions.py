@@ -81,10 +81,10 @@ def test_next_within_key_handles_a_hot_key(spark):
     from entree.operators.ordering import next_within_key
 
     rng = random.Random(5)
-    # One key holds most rows, so range partitioning cuts it into slices.
+    # One key holds most rows, cut into slices of ten values.
     rows = [(1 if i % 3 else rng.randint(2, 20), i, rng.randint(0, 50)) for i in range(3000)]
     df = spark.createDataFrame(rows, "k long, id long, t long")
-    got = {r.id: r.nxt for r in next_within_key(df, "k", ["t", "id"], "t", "nxt").collect()}
+    got = {r.id: r.nxt for r in next_within_key(df, "k", ["t", "id"], "t", "nxt", F.floor(F.col("t") / 10)).collect()}
     by_key = {}
     for k, i, t in rows:
         by_key.setdefault(k, []).append((t, i))

@@ -92,7 +92,8 @@ def mix_sources(
     placed = running_start(sizes, ["source"], "size", ["doc_id", "text_hash", "size"], "start")
     first, last = F.floor(F.col("start") / block_words), F.floor((F.col("start") + F.col("size") - 1) / block_words)
     parts = placed.withColumn("block", F.explode_outer(F.when(F.col("size") > 0, F.sequence(first, last))))
-    drawn = slots(targets, block_words, shard_slots, seed).withColumnRenamed("source", "_source")
+    # Slots multiply after their last shuffle, so that their number can't be told from its size: no broadcast.
+    drawn = slots(targets, block_words, shard_slots, seed).withColumnRenamed("source", "_source").hint("merge")
     met = F.col("source").eqNullSafe(F.col("_source")) & (parts["block"] == drawn["block"])
     begin = F.greatest(F.col("start"), parts["block"] * block_words)
     end = F.least(F.col("start") + F.col("size"), parts["block"] * block_words + F.col("n_words"))

@@ -190,13 +190,16 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
 
     heads = filled.join(members.select(F.col("group_id").alias("doc_id")).distinct(), "doc_id", "left_semi")
     grams = heads.select(F.col("doc_id").alias("group_id"), F.col("n_shingles").alias("n"), F.posexplode("prefix").alias("at", "gram"))
-    centre = grams.groupBy("gram").agg(F.count("*").alias("n_groups"), F.min(F.struct("at", "group_id", "n")).alias("centre")).where("n_groups > 1")
-    shared = written(grams.join(centre, "gram").select("gram", "at", "group_id", "n", "centre"))
+    # This holds for every n-gram. It makes both uses below ask for the same columns, so that prefixes are shuffled once.
+    grams = grams.where("at < n")
+    repeated = grams.groupBy("gram").count().where("count > 1").select("gram")
+    shared = written(grams.join(repeated, "gram", "left_semi").select("gram", "at", "group_id", "n"))
+    centres = shared.groupBy("gram").agg(F.min(F.struct("at", "group_id", "n")).alias("centre"))
 
     in_group = members.where("class_id <> group_id").select(F.col("class_id").alias("a"), F.col("group_id").alias("b"))
     # Each group is first compared with the one whose shared n-grams come first, which is most like the original.
     close = possible(F.col("n"), F.col("at"), F.col("centre.n"), F.col("centre.at"), percent)
-    nearest = shared.where((F.col("group_id") != F.col("centre.group_id")) & close).groupBy("group_id").agg(F.min("centre").alias("centre"))
+    nearest = shared.join(centres, "gram").where((F.col("group_id") != F.col("centre.group_id")) & close).groupBy("group_id").agg(F.min("centre").alias("centre"))
     stars = written(nearest.select(F.col("group_id").alias("a"), F.col("centre.group_id").alias("b")).union(in_group))
     texts = docs.where("doc_id is not null")
     links = written(similar_pairs(stars, texts, words, percent))

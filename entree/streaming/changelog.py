@@ -16,6 +16,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 
 def write_batch(df: DataFrame, batch_id: int, path: str) -> None:
@@ -29,12 +30,9 @@ def write_batch(df: DataFrame, batch_id: int, path: str) -> None:
     )
 
 
-def read_sink(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """All rows appended to a batch sink (with their ``batch_id``)."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
+def read_sink(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """All rows appended to a batch sink, with their ``batch_id``; none if no batch had rows for it."""
+    return spark.read.schema(StructType([*schema.fields, StructField("batch_id", LongType())])).parquet(path)
 
 
 def latest_view(changelog: DataFrame, keys: Sequence[str]) -> DataFrame:

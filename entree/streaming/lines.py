@@ -60,9 +60,11 @@ def start_line_stream(
 
 def records_view(spark: SparkSession, out_dir: str) -> DataFrame:
     """The typed records appended so far."""
-    return read_sink(spark, f"{out_dir}/records").drop("batch_id")
+    schema = usable_records(classify_lines(spark.createDataFrame([], LINE_SCHEMA))).schema
+    return read_sink(spark, f"{out_dir}/records", schema).drop("batch_id")
 
 
 def quarantine_view(spark: SparkSession, out_dir: str) -> DataFrame:
     """The rejected lines appended so far, with their reason."""
-    return read_sink(spark, f"{out_dir}/quarantine").drop("batch_id")
+    schema = quarantined_lines(classify_lines(spark.createDataFrame([], LINE_SCHEMA))).schema
+    return read_sink(spark, f"{out_dir}/quarantine", schema).drop("batch_id")

@@ -1,14 +1,10 @@
 """Streaming jobs over arriving scan events.
 
-Scans arrive in ``ingest_time`` order and some events are redelivered
-later with the same payload. One stateful operator, :func:`first_arrivals`,
-keeps a small state per event (checkpointed in Spark's state store) and
-emits each event's first arrival exactly once, followed by count-only rows
-for redeliveries. Everything downstream runs per micro-batch in
-``foreachBatch`` and writes exactly-once batch partitions
-(:mod:`entree.streaming.changelog`): predictions, a quarantine of malformed
-scans, and partial counts that the ``*_view`` readers fold into final
-tables.
+Some events are redelivered later with the same payload. One stateful aggregation, :func:`first_arrivals`,
+keeps the first-arriving row of every event in Spark's state store, however late a row or its copies come.
+Each micro-batch then holds the events that it changed, and ``foreachBatch`` writes them to exactly-once
+sinks (:mod:`entree.streaming.changelog`): predictions, malformed scans, first arrivals and partial counts.
+The ``*_view`` readers fold these into final tables.
 """
 
 from __future__ import annotations
@@ -19,7 +15,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from entree.functions.labels import encode_label_expr
 from entree.functions.time import utc_date
@@ -43,62 +38,36 @@ SCAN_SCHEMA = T.StructType(
     ]
 )
 SCAN_COLUMNS = [f.name for f in SCAN_SCHEMA.fields]
-ARRIVAL_SCHEMA = T.StructType(
-    SCAN_SCHEMA.fields + [T.StructField("is_first", T.BooleanType()), T.StructField("copies", T.LongType())]
-)
-STATE_SCHEMA = T.StructType([T.StructField("seen", T.BooleanType())])
-
-OUTPUTS = ("arrivals", "predictions", "quarantine", "late", "windows", "accuracy")
+#: Columns of every sink.
+SINKS = {
+    "arrivals": "event_id long, sample_id long, site_code string, device_id string, event_time timestamp, "
+    "ingest_time timestamp, diagnosis string, features array<double>, copies long, is_new boolean",
+    "predictions": "event_id long, sample_id long, site_code string, event_time timestamp, node_id long, prediction int",
+    "quarantine": "event_id long, site_code string, device_id string, ingest_time timestamp, reason string, n_elements int",
+    "late": "event_id long, site_code string, event_time timestamp, ingest_time timestamp",
+    "windows": "site_code string, window_start timestamp, n_scans long, n_scored long, n_malignant long",
+    "accuracy": "site_code string, n long, n_correct long",
+}
+OUTPUTS = tuple(SINKS)
 LATE_AFTER_SECONDS = 2 * 3600
 
 
-def _first_arrival_step(ttl_ms: int):
-    """Per event and micro-batch: the first arrival once, then count-only rows for copies."""
-    columns = [f.name for f in ARRIVAL_SCHEMA.fields]
-
-    def step(key, batches, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        # Copies arrive in Arrow batches; only the earliest row and a count
-        # are kept, so a heavily redelivered event never sits in memory whole.
-        best, copies = None, 0
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            copies += len(pdf)
-            first = pdf.sort_values("ingest_time", kind="stable").iloc[[0]]
-            if best is None or first["ingest_time"].iloc[0] < best["ingest_time"].iloc[0]:
-                best = first
-        if best is None:
-            return
-        row = best.copy()
-        if state.exists:
-            row["is_first"] = False
-        else:
-            row["is_first"] = True
-            state.update((True,))
-        row["copies"] = copies
-        watermark = state.getCurrentWatermarkMs()
-        if watermark and watermark > 0:
-            state.setTimeoutTimestamp(watermark + ttl_ms)
-        yield row[columns]
-
-    return step
-
-
-def first_arrivals(scans: DataFrame, state_ttl_hours: int = 7 * 24) -> DataFrame:
-    """Each event's first arrival (``is_first``) once, plus ``copies`` per batch.
-
-    State is kept per ``event_id`` and dropped once the ingest-time
-    watermark passes ``state_ttl_hours``, which bounds the state to the
-    events of that period. Redeliveries must come within that period.
+def first_arrivals(scans: DataFrame) -> DataFrame:
+    """Each event's row with the smallest ``ingest_time``, the number of ``copies`` and ``is_new``.
+
+    In a stream (update mode), a micro-batch gives the events that it changed, with all copies so far;
+    ``is_new`` marks those that no earlier one held. State grows with the number of events, since a copy
+    may come at any time; large streams should keep it in the RocksDB state store.
     """
-    ttl_ms = int(state_ttl_hours) * 3600 * 1000
-    watermarked = scans.withWatermark("ingest_time", f"{int(state_ttl_hours)} hours")
-    return watermarked.groupBy("event_id").applyInPandasWithState(
-        _first_arrival_step(ttl_ms), ARRIVAL_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
+    others = [c for c in SCAN_COLUMNS if c not in ("event_id", "ingest_time")]
+    # All rows of a micro-batch have the same current time, also when it is replayed.
+    found = scans.withColumn("read_at", F.current_timestamp()).groupBy("event_id").agg(
+        F.min(F.struct("ingest_time", *others)).alias("first"),
+        F.count("*").alias("copies"),
+        (F.min("read_at") == F.max("read_at")).alias("is_new"),
     )
+    columns = [F.col("first").getField(c).alias(c) for c in SCAN_COLUMNS if c != "event_id"]
+    return found.select("event_id", *columns, "copies", "is_new")
 
 
 def well_formed() -> Column:
@@ -133,60 +102,54 @@ def score_scans(first: DataFrame, tree: Tree) -> DataFrame:
     )
 
 
+def _sink(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    return read_sink(spark, f"{out_dir}/{name}", T.StructType.fromDDL(SINKS[name]))
+
+
 def _process_batch(out_dir: str, tree: Tree | None, outputs: Sequence[str]):
     def run(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            first = batch.where("is_first")
-            if "arrivals" in outputs:
-                write_batch(batch, batch_id, f"{out_dir}/arrivals")
-            if "quarantine" in outputs:
-                bad = first.withColumn("reason", quarantine_reason()).where(F.col("reason").isNotNull())
+        # The other sinks read what was written, so that the state is updated once per micro-batch.
+        write_batch(batch, batch_id, f"{out_dir}/arrivals")
+        batch = _sink(batch.sparkSession, out_dir, "arrivals").where(F.col("batch_id") == batch_id).drop("batch_id")
+        first = batch.where("is_new")
+        if "quarantine" in outputs:
+            bad = batch.withColumn("reason", quarantine_reason()).where(F.col("reason").isNotNull())
+            write_batch(
+                bad.select(
+                    "event_id", "site_code", "device_id", "ingest_time", "reason",
+                    F.when(F.col("features").isNotNull(), F.size("features")).cast("int").alias("n_elements"),
+                ),
+                batch_id,
+                f"{out_dir}/quarantine",
+            )
+        if "late" in outputs:
+            write_batch(batch.select("event_id", "site_code", "event_time", "ingest_time"), batch_id, f"{out_dir}/late")
+        if tree is not None and ({"predictions", "windows", "accuracy"} & set(outputs)):
+            scored = score_scans(first, tree)
+            good = scored.where("well_formed")
+            if "predictions" in outputs:
                 write_batch(
-                    bad.select(
-                        "event_id", "site_code", "device_id", "ingest_time", "reason",
-                        F.when(F.col("features").isNotNull(), F.size("features")).cast("int").alias("n_elements"),
-                    ),
+                    good.select("event_id", "sample_id", "site_code", "event_time", "node_id", "prediction"),
                     batch_id,
-                    f"{out_dir}/quarantine",
+                    f"{out_dir}/predictions",
                 )
-            if "late" in outputs:
-                micros = F.unix_micros("ingest_time") - F.unix_micros("event_time")
-                delay = F.floor(micros / F.lit(1_000_000)).cast("long")
-                late = first.groupBy("site_code", utc_date("event_time").alias("day")).agg(
-                    F.count(F.lit(1)).alias("n_events"),
-                    F.count_if(micros > F.lit(LATE_AFTER_SECONDS * 1_000_000)).alias("n_late"),
-                    F.max(delay).alias("max_delay_seconds"),
+            if "windows" in outputs:
+                hour = F.window("event_time", "1 hour").getField("start")
+                windows = scored.groupBy("site_code", hour.alias("window_start")).agg(
+                    F.count(F.lit(1)).alias("n_scans"),
+                    F.count("prediction").alias("n_scored"),
+                    F.count_if(F.col("prediction") == 1).alias("n_malignant"),
                 )
-                write_batch(late, batch_id, f"{out_dir}/late")
-            if tree is not None and ({"predictions", "windows", "accuracy"} & set(outputs)):
-                scored = score_scans(first, tree)
-                good = scored.where("well_formed")
-                if "predictions" in outputs:
-                    write_batch(
-                        good.select("event_id", "sample_id", "site_code", "event_time", "node_id", "prediction"),
-                        batch_id,
-                        f"{out_dir}/predictions",
-                    )
-                if "windows" in outputs:
-                    hour = F.window("event_time", "1 hour").getField("start")
-                    windows = scored.groupBy("site_code", hour.alias("window_start")).agg(
-                        F.count(F.lit(1)).alias("n_scans"),
-                        F.count("prediction").alias("n_scored"),
-                        F.count_if(F.col("prediction") == 1).alias("n_malignant"),
-                    )
-                    write_batch(windows, batch_id, f"{out_dir}/windows")
-                if "accuracy" in outputs:
-                    labelled = good.where(F.col("diagnosis").isNotNull()).withColumn(
-                        "label", encode_label_expr("diagnosis")
-                    )
-                    acc = labelled.groupBy("site_code").agg(
-                        F.count(F.lit(1)).alias("n"),
-                        F.count_if(F.col("prediction") == F.col("label")).alias("n_correct"),
-                    )
-                    write_batch(acc, batch_id, f"{out_dir}/accuracy")
-        finally:
-            batch.unpersist()
+                write_batch(windows, batch_id, f"{out_dir}/windows")
+            if "accuracy" in outputs:
+                labelled = good.where(F.col("diagnosis").isNotNull()).withColumn(
+                    "label", encode_label_expr("diagnosis")
+                )
+                acc = labelled.groupBy("site_code").agg(
+                    F.count(F.lit(1)).alias("n"),
+                    F.count_if(F.col("prediction") == F.col("label")).alias("n_correct"),
+                )
+                write_batch(acc, batch_id, f"{out_dir}/accuracy")
 
     return run
 
@@ -200,7 +163,6 @@ def start_scan_stream(
     outputs: Sequence[str] = OUTPUTS,
     max_files_per_trigger: int = 1,
     available_now: bool = True,
-    state_ttl_hours: int = 7 * 24,
 ) -> StreamingQuery:
     """Start the scan stream from Parquet files arriving under ``source``.
 
@@ -215,8 +177,9 @@ def start_scan_stream(
         .select(*SCAN_COLUMNS)
     )
     writer = (
-        first_arrivals(scans, state_ttl_hours)
-        .writeStream.foreachBatch(_process_batch(out_dir, tree, outputs))
+        first_arrivals(scans)
+        .writeStream.outputMode("update")
+        .foreachBatch(_process_batch(out_dir, tree, outputs))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -228,33 +191,36 @@ def start_scan_stream(
 
 def dedup_view(spark: SparkSession, out_dir: str) -> DataFrame:
     """One row per event: its first arrival's columns and the total number of copies."""
-    arrivals = read_sink(spark, f"{out_dir}/arrivals")
-    per_event = arrivals.groupBy("event_id").agg(
-        F.max_by(F.struct(*[c for c in SCAN_COLUMNS if c != "event_id"]), F.col("is_first")).alias("__f"),
-        F.sum("copies").cast("long").alias("copies"),
-    )
-    return per_event.select("event_id", *[F.col("__f").getField(c).alias(c) for c in SCAN_COLUMNS if c != "event_id"], "copies")
+    return latest_view(_sink(spark, out_dir, "arrivals").drop("is_new"), ["event_id"])
 
 
 def predictions_view(spark: SparkSession, out_dir: str) -> DataFrame:
     """Predictions appended by the stream, one row per well-formed event."""
-    return read_sink(spark, f"{out_dir}/predictions").drop("batch_id")
+    return _sink(spark, out_dir, "predictions").drop("batch_id")
 
 
 def quarantine_view(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_sink(spark, f"{out_dir}/quarantine").drop("batch_id")
+    """One row per event whose first arrival is malformed, with the reason."""
+    return latest_view(_sink(spark, out_dir, "quarantine"), ["event_id"])
 
 
 def late_view(spark: SparkSession, out_dir: str) -> DataFrame:
-    return summed_view(read_sink(spark, f"{out_dir}/late"), ["site_code", "day"], ["n_events", "n_late"], ["max_delay_seconds"])
+    """Per site and UTC day measured: events, those that arrived late and the longest delay in whole seconds."""
+    micros = F.unix_micros("ingest_time") - F.unix_micros("event_time")
+    first = latest_view(_sink(spark, out_dir, "late"), ["event_id"]).withColumn("delay", micros)
+    return first.groupBy("site_code", utc_date("event_time").alias("day")).agg(
+        F.count("*").alias("n_events"),
+        F.count_if(F.col("delay") > LATE_AFTER_SECONDS * 1_000_000).alias("n_late"),
+        F.floor(F.max("delay") / 1_000_000).alias("max_delay_seconds"),
+    )
 
 
 def windows_view(spark: SparkSession, out_dir: str) -> DataFrame:
-    return summed_view(read_sink(spark, f"{out_dir}/windows"), ["site_code", "window_start"], ["n_scans", "n_scored", "n_malignant"])
+    return summed_view(_sink(spark, out_dir, "windows"), ["site_code", "window_start"], ["n_scans", "n_scored", "n_malignant"])
 
 
 def accuracy_view(spark: SparkSession, out_dir: str) -> DataFrame:
-    sums = summed_view(read_sink(spark, f"{out_dir}/accuracy"), ["site_code"], ["n", "n_correct"])
+    sums = summed_view(_sink(spark, out_dir, "accuracy"), ["site_code"], ["n", "n_correct"])
     return sums.withColumn("accuracy", F.col("n_correct") / F.col("n"))
 
 
@@ -267,5 +233,4 @@ __all__ = [
     "late_view",
     "windows_view",
     "accuracy_view",
-    "latest_view",
 ]

@@ -67,4 +67,5 @@ def start_update_stream(
 
 def labels_view(spark: SparkSession, out_dir: str) -> DataFrame:
     """Each sample's current confirmed label: the latest upserted winner."""
-    return latest_view(read_sink(spark, f"{out_dir}/labels"), ["record_id"])
+    schema = winners(spark.createDataFrame([], UPDATE_SCHEMA)).schema
+    return latest_view(read_sink(spark, f"{out_dir}/labels", schema), ["record_id"])

@@ -46,6 +46,26 @@ def test_scan_stream_dedups_scores_and_restarts(spark, tmp_path):
     assert sum(r.n_scans for r in windows) == 4 and sum(r.n_scored for r in windows) == 3
 
 
+def test_late_and_repeated_scans_count_once(spark, tmp_path):
+    landing, out, ckpt = str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    day = 24 * 60
+    just_late = 2 + 0.5 / 3600
+    # The first file spans two months. Then event 1 comes again, and event 3 arrives 50 days after others of its time.
+    land(spark, [scan(1, 0, GOOD, delay_h=just_late), scan(2, 60 * day, GOOD)], f"{landing}/chunk-000")
+    scan_stream.start_scan_stream(spark, f"{landing}/chunk-*", out, ckpt, tree=TREE).awaitTermination()
+    land(spark, [scan(1, 61 * day, GOOD, delay_h=61 * 24 + just_late), scan(3, 10 * day, GOOD)], f"{landing}/chunk-001")
+    scan_stream.start_scan_stream(spark, f"{landing}/chunk-*", out, ckpt, tree=TREE).awaitTermination()
+
+    assert sorted(r.event_id for r in scan_stream.predictions_view(spark, out).collect()) == [1, 2, 3]
+    first = {r.event_id: (r.ingest_time, r.copies) for r in scan_stream.dedup_view(spark, out).collect()}
+    assert first == {1: (T0, 2), 2: (T0 + timedelta(days=60), 1), 3: (T0 + timedelta(days=10), 1)}
+    late = {r.day: (r.n_events, r.n_late, r.max_delay_seconds) for r in scan_stream.late_view(spark, out).collect()}
+    assert late[T0.date()] == (1, 1, 7200) and sum(n for n, _, _ in late.values()) == 3
+    assert sum(r.n_scans for r in scan_stream.windows_view(spark, out).collect()) == 3
+    # No scan was malformed, so that sink has no rows.
+    assert scan_stream.quarantine_view(spark, out).collect() == []
+
+
 def test_update_stream_keeps_latest_confirmation(spark, tmp_path):
     landing, out, ckpt = str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "ckpt")
     rows1 = [(1, 10, "B", T0, "biopsy", None), (2, 10, "M", T0 + timedelta(days=2), "biopsy", None), (3, 11, "B", T0, "data_entry", None)]

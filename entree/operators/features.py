@@ -73,15 +73,10 @@ def resolve_features(df: DataFrame, features, size: int | None = None) -> Featur
     raise TypeError(f"features must be a column list or an array column name, not {features!r}")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Repartition to at least one partition per core when the input has fewer.
+def balanced(df: DataFrame) -> DataFrame:
+    """The rows of ``df``, dealt evenly over the session's shuffle partitions.
 
-    A small table stored as a single Parquet row group arrives as one
-    partition, and the explode and partial aggregate that follow would run
-    in one task. Large inputs already have many more partitions than cores
-    and are returned unchanged, with no shuffle.
+    For narrow rows that are about to be expanded to one per feature, or stored and read by many passes:
+    filters and few input files would leave them in few, uneven partitions. Building the plan runs no job.
     """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))

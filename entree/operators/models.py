@@ -16,7 +16,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from entree.operators.features import resolve_features, spread
+from entree.operators.features import resolve_features
 from entree.operators.tree import (
     LEAF_TYPE,
     MAX_EXPRESSION_NODES,
@@ -86,7 +86,7 @@ def score_models(
     good = well_formed(models, feats.size)
     keep = list(rows.columns if keep is None else keep)
     needed = list(dict.fromkeys(keep + feats.source_columns()))
-    rows = spread(rows.select(*needed))
+    rows = rows.select(*needed)
     null_leaf = F.lit(None).cast(LEAF_TYPE)
     per_model = F.array(
         *[

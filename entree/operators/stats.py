@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from entree.functions.entropy import binary_entropy, child_entropy, information_gain_expr
-from entree.operators.features import Features, resolve_features, spread
+from entree.operators.features import Features, balanced, resolve_features
 
 COUNTING_MODES = ("distinct", "rows")
 COUNT_COLUMNS = ["left_pos", "left_neg", "right_pos", "right_neg"]
@@ -257,7 +257,7 @@ def split_counts(
     carries ``parent_pos`` and ``parent_neg`` (row counts of the group).
     """
     feats = resolve_features(df, features, n_features)
-    obs = spread(with_observations(df, feats, thresholds, by, label))
+    obs = balanced(with_observations(df, feats, thresholds, by, label))
     if counting == "both":
         return side_statistics_both(obs, by)
     return side_statistics(obs, feats.size, by, counting)

@@ -43,7 +43,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from entree.operators.features import Features, resolve_features, spread
+from entree.operators.features import Features, balanced, resolve_features
 from entree.operators.stats import (
     _check_counting,
     side_statistics,
@@ -447,11 +447,6 @@ FROM pairs GROUP BY __gidx, node_id, feature_idx
 """
 
 
-def _stored_side(f: Column) -> Column:
-    """The precomputed side flag of feature ``f`` in the persisted observations."""
-    return F.get(F.col("obs"), f).getField("right")
-
-
 def _frontier_expression(
     keys: Sequence[tuple],
     partial: Mapping[tuple, dict[int, Node]],
@@ -565,9 +560,8 @@ def prepare_training(
     by = tuple(by)
     spark = df.sparkSession
     narrow = df.select(*by, F.col(label).cast("int").alias("label"), feats.as_array().alias("__x"))
-    # Every pass explodes and aggregates this table, so spread it over at
-    # least all cores; large inputs already have more partitions than that.
-    narrow = spread(narrow).persist(StorageLevel.MEMORY_AND_DISK)
+    # Every pass explodes and aggregates this table, so it is worth one shuffle.
+    narrow = balanced(narrow).persist(StorageLevel.MEMORY_AND_DISK)
     values = Features(array="__x", size=feats.size)
     thr_rows = threshold_table(narrow, values, by).where(F.col("n") > 0).collect()
     if not thr_rows:
@@ -619,7 +613,7 @@ def prepare_overlapping_training(
     narrow = df.select(
         F.col(member_of).alias("__groups"), F.col(label).cast("int").alias("label"), feats.as_array().alias("__x")
     ).where(F.size("__groups") > 0)
-    narrow = spread(narrow).persist(StorageLevel.MEMORY_AND_DISK)
+    narrow = balanced(narrow).persist(StorageLevel.MEMORY_AND_DISK)
     values = Features(array="__x", size=feats.size)
     expanded = narrow.select(F.explode("__groups").alias(group), "label", "__x")
     thr_rows = threshold_table(expanded, values, [group]).where(F.col("n") > 0).collect()
@@ -742,10 +736,6 @@ def tree_frame(spark: SparkSession, trees: Mapping[tuple, Tree], by: Sequence[st
     return spark.createDataFrame(rows, schema)
 
 
-def with_model_id(tree: Tree, model_id: str) -> list[tuple]:
-    return [(model_id, *row) for row in tree.rows()]
-
-
 __all__ = [
     "Node",
     "Tree",

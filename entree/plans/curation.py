@@ -2,8 +2,7 @@
 
 Each "latest row per key" is a ``max_by`` aggregate: a partial aggregate
 keeps one candidate per key and map task, so a key holding a large share
-of the rows never gathers all its rows in one place, and no window sort is
-needed.
+of the rows never gathers all its rows in one place.
 """
 
 from __future__ import annotations
@@ -39,12 +38,12 @@ def current_records_frame(df: DataFrame) -> DataFrame:
 def current_records(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
     """Deduplicate the record table to one current version per sample.
 
-    With ``output`` the table is written (overwritten) as Parquet; rerunning
+    With ``output``, a new folder, the table is written as Parquet; rerunning
     on the same input writes the same rows.
     """
     current = current_records_frame(records(spark, base_dir))
     if output:
-        current.write.mode("overwrite").parquet(output)
+        current.write.parquet(output)
         return spark.read.parquet(output)
     return current
 
@@ -57,7 +56,7 @@ def distinct_updates(updates: DataFrame) -> DataFrame:
 def winning_updates(updates: DataFrame) -> DataFrame:
     """Per sample, the update with the latest ``confirmed_at``, ties to the greater ``update_id``."""
     return latest_per_key(
-        distinct_updates(updates).select("record_id", "update_id", "diagnosis", "confirmed_at"),
+        updates.select("record_id", "update_id", "diagnosis", "confirmed_at"),
         "record_id",
         ["confirmed_at", "update_id"],
     )
@@ -91,11 +90,20 @@ def unknown_updates(current: DataFrame, updates: DataFrame) -> DataFrame:
     return distinct_updates(updates).join(current.select("record_id"), "record_id", "left_anti")
 
 
-def apply_diagnosis_updates(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each current sample's effective label after the confirmed-diagnosis feed."""
+def apply_diagnosis_updates(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
+    """Each current sample's effective label after the confirmed-diagnosis feed.
+
+    With ``output``, a new folder, the merged table is written to its ``labels`` and the updates that name no
+    known sample to its ``unknown_updates``.
+    """
     current = current_records_frame(records(spark, base_dir))
     updates = read_table(spark, base_dir, "diagnosis_updates")
-    return merge_updates(current, updates)
+    merged = merge_updates(current, updates)
+    if output:
+        merged.write.parquet(f"{output}/labels")
+        unknown_updates(current, updates).write.parquet(f"{output}/unknown_updates")
+        return spark.read.parquet(f"{output}/labels")
+    return merged
 
 
 def label_history(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
@@ -105,7 +113,7 @@ def label_history(spark: SparkSession, base_dir: str, output: str | None = None)
     ``valid_to`` (the next update's, null for the current one). Updates are
     ordered with :func:`entree.operators.ordering.next_within_key`, so a
     sample with a very long history is split over several tasks. With
-    ``output`` the table is written (overwritten).
+    ``output``, a new folder, the table is written there.
     """
     updates = distinct_updates(read_table(spark, base_dir, "diagnosis_updates"))
     ordered = next_within_key(
@@ -125,7 +133,7 @@ def label_history(spark: SparkSession, base_dir: str, output: str | None = None)
         F.col("valid_to").isNull().alias("is_current"),
     )
     if output:
-        history.write.mode("overwrite").parquet(output)
+        history.write.parquet(output)
         return spark.read.parquet(output)
     return history
 
@@ -133,31 +141,26 @@ def label_history(spark: SparkSession, base_dir: str, output: str | None = None)
 def train_on_confirmed_labels(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
     """Retrain the default tree on current records with confirmed labels; holdout accuracy.
 
-    The curated table (current version, effective diagnosis) is built first;
-    then validation, encoding, the seeded split and training run on it.
-    With ``output`` the trained node table is written there.
+    The curated table (current version, effective diagnosis) is built once and kept while the tree is trained
+    and scored on it. With ``output``, a new folder, the trained node table is written there.
     """
     current = current_records_frame(records(spark, base_dir))
-    others = [c for c in current.columns if c not in ("record_id", "diagnosis")]
-    curated = merge_updates(current, read_table(spark, base_dir, "diagnosis_updates"), keep=others)
+    curated = merge_updates(current, read_table(spark, base_dir, "diagnosis_updates"), keep=RECORD_FEATURES.columns)
     flagged = with_record_split(valid_labelled_records(spark, base_dir, curated))
-    train_rows = flagged.where("is_train")
-    test_rows = flagged.where(~F.col("is_train"))
-    tree = fit_tree(train_rows, RECORD_FEATURES)
-    if output:
-        tree.to_frame(spark).write.mode("overwrite").parquet(output)
-    scored = predict(test_rows.select("label", *RECORD_FEATURES.columns), tree, RECORD_FEATURES)
-    n_train = train_rows.select(F.count(F.lit(1)).alias("n_train"))
-    acc = scored.agg(
-        F.count(F.lit(1)).alias("n_test"),
-        F.count_if(F.col("prediction") == F.col("label")).alias("n_correct"),
-    )
-    return acc.select(
-        F.lit(n_train.first()["n_train"]).cast("long").alias("n_train"),
-        "n_test",
-        "n_correct",
-        F.try_divide(F.col("n_correct").cast("double"), F.col("n_test").cast("double")).alias("accuracy"),
-    )
+    flagged = flagged.select("is_train", "label", *RECORD_FEATURES.columns).persist()
+    try:
+        tree = fit_tree(flagged.where("is_train"), RECORD_FEATURES)
+        if output:
+            tree.to_frame(spark).write.parquet(output)
+        counts = predict(flagged, tree, RECORD_FEATURES).agg(
+            F.count_if("is_train").alias("n_train"),
+            F.count_if(~F.col("is_train")).alias("n_test"),
+            F.count_if(~F.col("is_train") & (F.col("prediction") == F.col("label"))).alias("n_correct"),
+        )
+        report = spark.createDataFrame([counts.first()], counts.schema)
+    finally:
+        flagged.unpersist()
+    return report.withColumn("accuracy", F.try_divide(F.col("n_correct").cast("double"), F.col("n_test").cast("double")))
 
 
 __all__ = [

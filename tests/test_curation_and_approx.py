@@ -9,7 +9,7 @@ import pytest
 
 from entree.operators.models import load_models, score_models
 from entree.plans import curation, quality, statistics, stored_models, training
-from entree.plans.inputs import RECORD_FEATURES
+from entree.plans.inputs import RECORD_FEATURES, training_records
 from entree.sources.records import FEATURE_NAMES
 
 
@@ -53,6 +53,17 @@ def test_apply_diagnosis_updates(spark, odd):
             assert row.label_source == "record" and pd.isna(row.update_id)
 
 
+def test_updates_are_written_and_unknown_samples_reported(spark, odd, tmp_path):
+    out = str(tmp_path / "merged")
+    written = curation.apply_diagnosis_updates(spark, odd, output=out)
+    assert sorted(map(str, written.collect())) == sorted(map(str, curation.apply_diagnosis_updates(spark, odd).collect()))
+    known = set(pd.read_parquet(os.path.join(odd, "fna_records.parquet"))["record_id"])
+    updates = pd.read_parquet(os.path.join(odd, "diagnosis_updates.parquet")).drop_duplicates("update_id")
+    unknown = updates[~updates["record_id"].isin(known)]
+    got = [r.update_id for r in spark.read.parquet(f"{out}/unknown_updates").collect()]
+    assert sorted(got) == sorted(unknown["update_id"])
+
+
 def test_approx_quantiles_within_rank_error(spark, odd):
     valid = valid_frame(odd)
     n = len(valid)
@@ -71,8 +82,11 @@ def test_approx_distinct_counts_within_error(spark, odd):
     exact = df.groupby("site_code")["record_id"].nunique()
     for r in quality.approx_samples_by_site(spark, odd).collect():
         assert abs(r.n_samples_approx - exact[r.site_code]) <= 0.05 * exact[r.site_code] + 1
+    train = training_records(spark, odd).toPandas()
     for r in statistics.approx_distinct_pairs(spark, odd).collect():
-        assert r.n_obs > 0 and r.n_pairs_approx <= r.n_obs * 1.05
+        feature = FEATURE_NAMES[r.feature_idx]
+        pairs = len(train[[feature, "label"]].drop_duplicates())
+        assert r.n_obs == len(train) and abs(r.n_pairs_approx - pairs) <= 0.05 * pairs + 1
 
 
 def test_stored_model_round_trip(spark, odd, tmp_path):

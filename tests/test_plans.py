@@ -2,6 +2,9 @@
 
 import os
 
+from pyspark.sql import functions as F
+
+from entree.operators.features import balanced
 from entree.operators.stats import split_counts
 from entree.plans import statistics, stored_models
 from entree.plans.inputs import RECORD_FEATURES, training_records
@@ -30,5 +33,13 @@ def test_scan_is_pruned_and_filter_pushed(spark, data_dir):
 def test_batch_scoring_has_no_shuffle(spark, data_dir):
     base = os.path.join(data_dir, "sf0.001")
     plan = plan_of(stored_models.score_records_batch(spark, base))
-    # The only exchange allowed is the one that spreads a single-partition input over the cores.
-    assert plan.count("Exchange") <= 1 and "Python" not in plan
+    assert "Exchange" not in plan and "Python" not in plan
+
+
+def test_balancing_rows_runs_no_job(spark):
+    spark.sparkContext.setJobGroup("balancing", "rows behind a shuffle")
+    grouped = spark.range(100).groupBy((F.col("id") % 7).alias("k")).count()
+    dealt = balanced(grouped)
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("balancing")
+    assert dealt.count() == 7
+    assert spark.sparkContext.statusTracker().getJobIdsForGroup("balancing")

@@ -108,6 +108,18 @@ def test_vector_links_equal_those_of_all_pairs(spark, block_rows):
     assert np.mean([found[i]["component_id"] == label[i] for i in range(len(vectors))]) > 0.95
 
 
+def test_links_within_one_large_group_are_found(spark):
+    numbers = np.random.default_rng(3)
+    centre = numbers.normal(size=64)
+    group = centre / np.linalg.norm(centre) + np.sqrt(0.05 / 64) * numbers.normal(size=(4000, 64))
+    vectors = np.concatenate([group, numbers.normal(size=(1000, 64))]).astype(np.float32)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    exact = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
+    wanted = (exact @ exact.T >= 0.9).sum(1) - 1
+    links = np.array([r["n_links"] for r in link_vectors(table, 0.9, leaf_rows=50).orderBy("vec_id").collect()])
+    assert (links <= wanted).all() and links.sum() >= 0.97 * wanted.sum()
+
+
 def test_empty_tables(spark, docs):
     assert similar_documents(docs.limit(0)).count() == 0
     assert link_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0

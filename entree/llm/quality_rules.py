@@ -1,4 +1,4 @@
-"""Reject documents of low quality: repetitive or very short ones, and those made of their host's boilerplate.
+"""Reject documents that are repetitive, very short or mostly boilerplate lines of their host.
 
 Everything is built-in Spark SQL: per-document measures in one narrow scan, and line frequencies by hash.
 """
@@ -60,69 +60,73 @@ def text_measures(text: Column) -> dict[str, Column]:
     }
 
 
-def host_lines(docs: DataFrame, host: str, max_docs: int) -> DataFrame:
-    """Words of each text, and of those words the ones in lines that are boilerplate of their host.
+def host_lines(docs: DataFrame, host: str, max_docs: int, max_share: float) -> DataFrame:
+    """For each text with boilerplate of its host, the hashes of the lines that count as such.
 
-    A line is boilerplate when more than ``max_docs`` different texts of one host hold it; it stays with the
-    smallest ``doc_id``. Exact copies of a text count once here, as removing copies is another job.
+    A line is boilerplate when more than ``max_docs`` different texts of one host hold it, and more than
+    ``max_share`` of all its different texts; it stays with the smallest ``doc_id``. Exact copies of a text
+    count once here, as removing copies is another job.
     """
     texts = docs.select("doc_id", F.col(host).alias("_host"), F.coalesce("text", F.lit("")).alias("text"))
-    lines = texts.select("doc_id", "_host", F.xxhash64("text").alias("text_hash"), F.explode(F.split("text", "\n")).alias("line"))
-    lines = lines.select("doc_id", "_host", "text_hash", F.xxhash64(line_key(F.col("line"))).alias("line_hash"), F.size(words_of(F.col("line"))).alias("n"))
-    lines = lines.where(F.col("n") > 0)
+    texts = texts.withColumn("text_hash", F.xxhash64("text"))
+    totals = texts.select("_host", "text_hash").distinct().groupBy(F.col("_host").alias("_total_host")).agg(F.count("*").alias("n_all"))
+    lines = texts.select("doc_id", "_host", "text_hash", F.explode(F.split("text", "\n")).alias("line"))
+    lines = lines.select("doc_id", "_host", "text_hash", line_key(F.col("line")).alias("key")).where("key <> ''")
+    lines = lines.select("doc_id", "_host", "text_hash", F.xxhash64("key").alias("line_hash"))
     texts_with = lines.groupBy("_host", "line_hash", "text_hash").agg(F.min("doc_id").alias("first_doc"))
     common = (
         texts_with.groupBy("_host", "line_hash")
         .agg(F.count("*").alias("n_texts"), F.min("first_doc").alias("first_doc"))
-        .where(F.col("n_texts") > max_docs)
+        .where((F.col("n_texts") > max_docs) & F.col("first_doc").isNotNull())
+        .join(totals, F.col("_host").eqNullSafe(F.col("_total_host")))
+        .where(F.col("n_texts") > max_share * F.col("n_all"))
         .select(F.col("_host").alias("_common_host"), F.col("line_hash").alias("_common_hash"), "first_doc")
     )
     found = F.col("_host").eqNullSafe(F.col("_common_host")) & (F.col("line_hash") == F.col("_common_hash"))
-    taken = F.when(F.col("first_doc").isNotNull() & ~F.col("doc_id").eqNullSafe(F.col("first_doc")), F.col("n")).otherwise(0)
     return (
-        lines.join(common, found, "left")
-        .groupBy("doc_id", "_host", "text_hash")
-        .agg(F.sum(taken).alias("n_taken"), F.sum("n").alias("n_all"))
-        .select(*[F.col(c).alias(f"_of_{c}") for c in ("doc_id", "_host", "text_hash")], "n_taken", "n_all")
+        lines.join(common, found)
+        .where(~F.col("doc_id").eqNullSafe(F.col("first_doc")))
+        .groupBy(*[F.col(c).alias(f"_of_{c}") for c in ("doc_id", "_host", "text_hash")])
+        .agg(F.collect_set("line_hash").alias("_taken"))
     )
 
 
 def judge_quality(
-    docs: DataFrame, host: str = "source", max_docs: int = 200, max_boilerplate: float = 0.9, min_words: int = 10, max_repeated_pct: int = 20
+    docs: DataFrame,
+    host: str = "source",
+    max_docs: int = 10,
+    max_share: float = 0.1,
+    max_boilerplate: float = 0.9,
+    min_words: int = 10,
+    max_repeated_pct: int = 20,
 ) -> DataFrame:
-    """One row per document: its measures, whether the base rules reject it, and the final verdict.
+    """The rows of ``docs`` with measures and a verdict.
 
     A document fails the base rules with fewer than ``min_words`` words, or when more than
     ``max_repeated_pct`` percent of its words are in repeated five-word windows. It is also rejected when
-    lines above the limit of its host (see ``host_lines``) hold more than ``max_boilerplate`` of its words.
+    its boilerplate lines (see ``host_lines``) hold more than ``max_boilerplate`` of its words.
 
     Null, empty and blank texts have no words and are rejected. A null host is a host like any other. Rows
-    that repeat others are judged like them. Returns ``doc_id``, ``text_hash``, ``host``, the measures,
-    ``boilerplate`` (a share), ``base_failed`` and ``kept``.
+    that repeat others are judged like them. All columns of ``docs`` pass through.
+    Adds the measures, which are those of the whole text, ``boilerplate`` (a share), ``base_failed`` and ``kept``.
     """
-    scan = docs.select("doc_id", F.col(host).alias("host"), "text", words_of(F.col("text")).alias("_words"))
-    measures = {name: m.cast("long").alias(name) for name, m in text_measures(F.col("text")).items()}
-    rows = scan.select("doc_id", "host", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"), *measures.values())
     same = (
-        F.col("doc_id").eqNullSafe(F.col("_of_doc_id"))
-        & F.col("host").eqNullSafe(F.col("_of__host"))
-        & (F.col("text_hash") == F.col("_of_text_hash"))
+        docs["doc_id"].eqNullSafe(F.col("_of_doc_id"))
+        & docs[host].eqNullSafe(F.col("_of__host"))
+        & (F.xxhash64(F.coalesce(docs["text"], F.lit(""))) == F.col("_of_text_hash"))
     )
-    rows = rows.join(host_lines(docs, host, max_docs), same, "left")
+    rows = docs.join(host_lines(docs, host, max_docs, max_share), same, "left").select(*[docs[c] for c in docs.columns], "_taken")
+    stay = F.filter(F.split("text", "\n"), lambda line: ~F.array_contains("_taken", F.xxhash64(line_key(line))))
+    left = F.when(F.col("_taken").isNull(), F.col("text")).otherwise(F.array_join(stay, "\n"))
+    rows = rows.withColumns({"_words": words_of(F.col("text")), "_left": left})
+    measures = {name: m.cast("long").alias(name) for name, m in text_measures(F.col("text")).items()}
+    n_left = F.when(F.col("_taken").isNotNull(), F.size(words_of(F.col("_left"))))
+    rows = rows.select(*[F.col(c) for c in docs.columns], *measures.values(), n_left.alias("_n_left"))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated_pct * F.col("n_words"))
-    rows = rows.withColumns({"boilerplate": F.coalesce(F.col("n_taken") / F.col("n_all"), F.lit(0.0)), "base_failed": failed})
-    rows = rows.withColumn("kept", ~F.col("base_failed") & (F.col("boilerplate") <= max_boilerplate))
-    return rows.select("doc_id", "text_hash", "host", *measures, "boilerplate", "base_failed", "kept")
+    rows = rows.withColumns({"boilerplate": F.coalesce(1 - F.col("_n_left") / F.col("n_words"), F.lit(0.0)), "base_failed": failed})
+    return rows.drop("_n_left").withColumn("kept", ~F.col("base_failed") & (F.col("boilerplate") <= max_boilerplate))
 
 
 def keep_good_documents(docs: DataFrame, **rules) -> DataFrame:
-    """The rows of ``docs``, with all their columns, that ``judge_quality`` keeps."""
-    host = rules.get("host", "source")
-    good = judge_quality(docs, **rules).where("kept").select("doc_id", "text_hash", "host").distinct()
-    good = good.select(*[F.col(c).alias(f"_good_{c}") for c in good.columns])
-    same = (
-        docs["doc_id"].eqNullSafe(F.col("_good_doc_id"))
-        & docs[host].eqNullSafe(F.col("_good_host"))
-        & (F.xxhash64(F.coalesce(docs["text"], F.lit(""))) == F.col("_good_text_hash"))
-    )
-    return docs.join(good, same, "left_semi")
+    """The rows that ``judge_quality`` keeps, with all columns of ``docs``."""
+    return judge_quality(docs, **rules).where("kept").select(*docs.columns)

@@ -109,6 +109,17 @@ def test_documents_of_boilerplate_are_rejected(spark):
     assert kept == {0, 10, 11, 12, 13, 20} | {30 + i for i in range(9)}
 
 
+@pytest.mark.parametrize("size", [60, 600])
+def test_boilerplate_is_a_share_of_the_host(spark, size):
+    own = lambda i: " ".join(f"{w}{i}" for w in WORDS)
+    menu, rare = "home about contact imprint privacy terms help search sign in and more", own("rare")
+    texts = {1: lambda i: f"{menu}\nx{i}", 2: lambda i: f"{menu}\n{own(i)}", 3: lambda i: f"{rare}\n{i}" if i % 5 == 0 else own(i)}
+    rows = [(i, texts.get(i % 6, own)(i), "shop") for i in range(size)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    kept = {r["doc_id"]: r["text"] for r in keep_good_documents(docs).collect()}
+    assert set(kept) == {i for i in range(size) if i % 6 != 1 or i == 1}
+
+
 def test_license_phrases(docs):
     got = by_id(find_licenses(docs))
     for i, text in enumerate(texts()):

@@ -1,4 +1,4 @@
-"""Reject documents that are repetitive, very short or mostly boilerplate lines of their host.
+"""Remove the boilerplate lines of each host, and reject documents that are repetitive, very short or mostly such lines.
 
 Everything is built-in Spark SQL: per-document measures in one narrow scan, and line frequencies by hash.
 """
@@ -61,7 +61,7 @@ def text_measures(text: Column) -> dict[str, Column]:
 
 
 def host_lines(docs: DataFrame, host: str, max_docs: int, max_share: float) -> DataFrame:
-    """For each text with boilerplate of its host, the hashes of the lines that count as such.
+    """For each text with boilerplate of its host, the hashes of the lines that it should lose.
 
     A line is boilerplate when more than ``max_docs`` different texts of one host hold it, and more than
     ``max_share`` of all its different texts; it stays with the smallest ``doc_id``. Exact copies of a text
@@ -100,14 +100,14 @@ def judge_quality(
     min_words: int = 10,
     max_repeated_pct: int = 20,
 ) -> DataFrame:
-    """The rows of ``docs`` with measures and a verdict.
+    """The rows of ``docs`` without the boilerplate lines of their host, with measures and a verdict.
 
     A document fails the base rules with fewer than ``min_words`` words, or when more than
     ``max_repeated_pct`` percent of its words are in repeated five-word windows. It is also rejected when
-    its boilerplate lines (see ``host_lines``) hold more than ``max_boilerplate`` of its words.
+    the lines that it loses (see ``host_lines``) hold more than ``max_boilerplate`` of its words.
 
     Null, empty and blank texts have no words and are rejected. A null host is a host like any other. Rows
-    that repeat others are judged like them. All columns of ``docs`` pass through.
+    that repeat others are judged like them. All columns of ``docs`` pass through, ``text`` without the lines.
     Adds the measures, which are those of the whole text, ``boilerplate`` (a share), ``base_failed`` and ``kept``.
     """
     same = (
@@ -121,12 +121,12 @@ def judge_quality(
     rows = rows.withColumns({"_words": words_of(F.col("text")), "_left": left})
     measures = {name: m.cast("long").alias(name) for name, m in text_measures(F.col("text")).items()}
     n_left = F.when(F.col("_taken").isNotNull(), F.size(words_of(F.col("_left"))))
-    rows = rows.select(*[F.col(c) for c in docs.columns], *measures.values(), n_left.alias("_n_left"))
+    rows = rows.select(*[F.col("_left").alias(c) if c == "text" else F.col(c) for c in docs.columns], *measures.values(), n_left.alias("_n_left"))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated_pct * F.col("n_words"))
     rows = rows.withColumns({"boilerplate": F.coalesce(1 - F.col("_n_left") / F.col("n_words"), F.lit(0.0)), "base_failed": failed})
     return rows.drop("_n_left").withColumn("kept", ~F.col("base_failed") & (F.col("boilerplate") <= max_boilerplate))
 
 
 def keep_good_documents(docs: DataFrame, **rules) -> DataFrame:
-    """The rows that ``judge_quality`` keeps, with all columns of ``docs``."""
+    """The rows that ``judge_quality`` keeps, with all columns of ``docs`` and ``text`` without boilerplate lines."""
     return judge_quality(docs, **rules).where("kept").select(*docs.columns)

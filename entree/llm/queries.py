@@ -30,10 +30,11 @@ def shared_line_removal(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Repetition, symbol and length measures per document, and whether it stays in the corpus."""
-    verdicts = judge_quality(documents(spark, base_dir))
+    """Repetition, symbol and length measures per document, whether it stays in the corpus, and the hash of its text then."""
+    verdicts = judge_quality(documents(spark, base_dir).select("doc_id", "source", "text"))
     return verdicts.select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "boilerplate"
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "boilerplate",
+        F.sha2("text", 256).alias("kept_sha256"),
     )
 
 

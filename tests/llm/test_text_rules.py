@@ -118,6 +118,9 @@ def test_boilerplate_is_a_share_of_the_host(spark, size):
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
     kept = {r["doc_id"]: r["text"] for r in keep_good_documents(docs).collect()}
     assert set(kept) == {i for i in range(size) if i % 6 != 1 or i == 1}
+    for i, text, _ in rows:
+        if i in kept and i != 1:
+            assert kept[i] == text.removeprefix(f"{menu}\n")
 
 
 def test_license_phrases(docs):

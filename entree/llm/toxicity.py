@@ -114,11 +114,16 @@ def fit_field(texts: list[str], toxic: list[int], clean_chains: int = 3000, step
         for at in range(0, len(words), 16):
             chain = words[at : at + 16]
             labels = [int(bool(label) and not marks.isdisjoint(features(w))) for w in chain]
-            if len(chain) == 16:
-                (hot if any(labels) else cold).append((chain, labels))
+            (hot if any(labels) else cold).append((chain, labels))
     chains = hot[:: 1 + len(hot) // clean_chains] + cold[:: 1 + len(cold) // clean_chains]
     if not hot:
         return TokenField({}, -12.0, np.zeros((2, 2)))
+    # Chains of one length are computed together; the last one of a text may be short.
+    chains.sort(key=lambda chain: len(chain[0]))
+    groups, at = [], 0
+    for length, n in sorted(Counter(len(chain) for chain, _ in chains).items()):
+        groups.append((slice(at, at + n * length), (n, length)))
+        at += n * length
     index: dict[str, int] = {}
     of_token, feature = [], []
     for k, word in enumerate(w for chain, _ in chains for w in chain):
@@ -126,14 +131,19 @@ def fit_field(texts: list[str], toxic: list[int], clean_chains: int = 3000, step
             of_token.append(k)
             feature.append(index.setdefault(f, len(index)))
     of_token, feature = np.array(of_token), np.array(feature)
-    gold = np.array([labels for _, labels in chains], dtype=float)
-    gold_moves = np.array([[((gold[:, :-1] == i) & (gold[:, 1:] == j)).sum() for j in (0, 1)] for i in (0, 1)], dtype=float)
+    gold, gold_moves = np.array([x for _, labels in chains for x in labels], dtype=float), np.zeros((2, 2))
+    for own, shape in groups:
+        rows = gold[own].reshape(shape)
+        gold_moves += [[((rows[:, :-1] == i) & (rows[:, 1:] == j)).sum() for j in (0, 1)] for i in (0, 1)]
     weights, bias, moves = np.zeros(len(index)), -3.0, np.zeros((2, 2))
     squares = [np.full(len(index), 1e-2), 1e-2, np.full((2, 2), 1e-2)]
     for _ in range(steps):
-        scores = bias + np.bincount(of_token, weights[feature], gold.size).reshape(gold.shape)
-        toxic_now, moved = marginals(scores, moves)
-        error = (gold - toxic_now).ravel()
+        scores = bias + np.bincount(of_token, weights[feature], gold.size)
+        error, moved = gold.copy(), np.zeros((2, 2))
+        for own, shape in groups:
+            toxic_now, moved_now = marginals(scores[own].reshape(shape), moves)
+            error[own] -= toxic_now.ravel()
+            moved += moved_now
         slopes = [np.bincount(feature, error[of_token], len(index)) - penalty * weights, error.sum(), gold_moves - moved]
         squares = [s + g * g for s, g in zip(squares, slopes)]
         weights, bias, moves = (x + 0.5 * g / np.sqrt(s) for x, g, s in zip((weights, bias, moves), slopes, squares))

@@ -13,7 +13,7 @@ from entree.llm.packing import pack_documents, plan_packs, token_pieces
 from entree.llm.token_counts import count_tokens
 from entree.llm.token_files import TokenFileReader, TokenFileWriter, read_token_files, write_token_files
 from entree.llm.token_ids import TokenIds
-from entree.llm.toxicity import marginals, toxicity_of_documents
+from entree.llm.toxicity import fit_field, marginals, toxicity_of_documents
 
 ODD = [
     None, "", " ", " a", "a  b", "a \n b", "\n", "x\n", "\n\nx", "x.\ny.", "it's. don't, İstanbul, İ.", "a\x1cb c\x85d", "a\0b",
@@ -170,3 +170,12 @@ def test_empty_tables(docs, folder):
     assert token_pieces(empty, f"{folder}/word_bpe_49k.json", 2).count() == 0
     assert pack_documents(empty, f"{folder}/word_bpe_49k.json", 2).count() == 0
     assert read_token_files(write_token_files(empty, f"{folder}/byte_bpe_50k.json", 0)).count() == 0
+
+
+def test_field_learns_from_short_texts():
+    # Made-up comments; "grobnak" stands for an insult.
+    calm = "the table stands near an open window with green flowers".split()
+    texts = [" ".join(calm[i % 5 : i % 5 + 4] + ["grobnak"] * (i % 4 == 0) + [f"x{chr(97 + i % 26)}{chr(97 + i // 26)}"]) for i in range(200)]
+    field = fit_field(texts, [int(i % 4 == 0) for i in range(200)])
+    tagged = marginals(np.array([[field.emission(w) for w in ("table", "grobnak", "window")]]), field.moves)[0][0]
+    assert tagged[1] > 0.7 and max(tagged[0], tagged[2]) < 0.3

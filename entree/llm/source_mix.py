@@ -3,7 +3,8 @@
 The words of each source are laid end to end and cut into blocks of one length. A source's target is a number
 of slots; every slot goes to an output shard by hash, so that the shards' source counts are multinomial draws
 that add up to the target exactly. Slots reach blocks through a pseudorandom permutation of the block indexes,
-so that any share of a source is spread over all of it, and then meet the documents by block index.
+one for each source and seed, so that any share of a source is spread over all of it, and then meet the
+documents by block index.
 """
 
 from __future__ import annotations
@@ -14,8 +15,8 @@ from pyspark.sql import functions as F
 
 from entree.llm.shared import SPACE_CLASS, let, running_start, words_of, written
 
-#: Primes that serve as steps through the blocks; one that does not divide their number visits each block once.
-STEPS = (1_000_003, 1_000_033, 1_000_037, 1_000_039)
+#: Rounds of the shuffle of block indexes; neighbours stay together through each with a chance of one half.
+ROUNDS = 32
 CHUNK = 1024
 
 
@@ -41,33 +42,50 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...], max_repeat: int)
     return levels.select("source", "source_size", share.alias("target"))
 
 
+def shuffled(place: Column, n: Column, keys: Column) -> Column:
+    """Where a swap-or-not shuffle of 0 to ``n`` - 1 puts ``place``; ``keys`` has a number from 0 up for each round.
+
+    A round pairs all places by its key and swaps each pair or not, by hash, so that no two places ever meet.
+    """
+
+    def swap(at: Column, key: Column) -> Column:
+        partner = F.pmod(key - at, n)
+        return F.when(F.xxhash64(key, F.greatest(at, partner)) % 2 == 0, at).otherwise(partner)
+
+    return F.aggregate(keys, place, swap)
+
+
 def slots(targets: DataFrame, block_words: int, shard_slots: int, seed: int) -> DataFrame:
     """One row per slot of the mix: (source, slot, pass, block, n_words, shard).
 
-    A pass goes through all blocks of a source; the last pass ends where the target is met, within a block.
+    A pass goes through all blocks of a source, a short one last; the last pass ends where the target is met,
+    within a block.
     """
     words = F.round("target").cast("long")
     plan = targets.where(F.col("source_size") > 0).withColumns(
         {
             "n_blocks": F.ceil(F.col("source_size") / block_words),
+            "n_whole": F.floor(F.col("source_size") / block_words),
             "full": F.floor(words / F.col("source_size")),
             "rest": words % F.col("source_size"),
             "shards": F.greatest(F.lit(1), F.ceil(F.sum("target").over(W.partitionBy()) / (block_words * shard_slots))),
         }
     )
-    step = F.coalesce(*[F.when(F.col("n_blocks") % p != 0, F.lit(p)) for p in STEPS])
-    plan = plan.withColumns({"step": step, "n_slots": F.col("full") * F.col("n_blocks") + F.ceil(F.col("rest") / block_words)})
+    keys = F.array(*[F.shiftrightunsigned(F.xxhash64(F.lit(seed), "source", F.lit(k)), 1) for k in range(ROUNDS)])
+    plan = plan.withColumns({"keys": keys, "n_slots": F.col("full") * F.col("n_blocks") + F.ceil(F.col("rest") / block_words)})
     chunks = plan.withColumn("chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor(F.col("n_slots") / CHUNK))))
-    spread = chunks.repartition("source", "chunk")
+    # With a number given, the few small rows are not put together in one task, which would make all slots.
+    spread = chunks.repartition(int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions")), "source", "chunk")
     first = F.col("chunk") * CHUNK
     each = spread.withColumn("slot", F.explode(F.sequence(first, first + (CHUNK - 1))))
     each = each.where(F.col("slot") < F.col("n_slots")).withColumns(
         {"pass": F.floor(F.col("slot") / F.col("n_blocks")), "rank": F.col("slot") % F.col("n_blocks")}
     )
     left = F.when(F.col("pass") == F.col("full"), F.col("rest") - F.col("rank") * block_words).otherwise(block_words)
+    block = shuffled(F.col("rank"), F.greatest("n_whole", F.lit(1)), F.col("keys"))
     return each.select(
         "source", "slot", "pass",
-        ((F.col("step") * (F.col("rank") + 1) - 1) % F.col("n_blocks")).alias("block"),
+        F.when(F.col("rank") < F.col("n_whole"), block).otherwise(F.col("rank")).alias("block"),
         F.least(left, F.lit(block_words)).alias("n_words"),
         F.pmod(F.xxhash64(F.lit(seed), "source", "slot"), F.col("shards")).alias("shard"),
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from entree.llm.license_scan import PHRASES, find_licenses
 from entree.llm.line_dedup import LineRuns, line_hashes, remove_shared_lines
 from entree.llm.quality_rules import judge_quality, keep_good_documents
-from entree.llm.source_mix import mix_sources, mixed_documents, taken_words
+from entree.llm.source_mix import mix_sources, mixed_documents, slots, taken_words
 
 SPACES = " \t\n\x0b\f\r"
 LONG = "This Line is long enough to count as one that Documents share, É."
@@ -181,6 +181,21 @@ def test_mix_meets_its_targets(docs, block_words):
     assert sorted(map(str, again)) == sorted(str(r[:-1]) for r in rows) or {str(r["pieces"]) for r in again} == {str(r["pieces"]) for r in rows}
 
 
+def test_each_source_and_seed_has_its_own_order_of_blocks(spark):
+    n, more = 166_667, 40_000
+    targets = spark.createDataFrame([(s, 4 * n - 1, 4.0 * (n + more) - 1) for s in "ab"], "source string, source_size long, target double")
+    taken = defaultdict(list)
+    for seed in (0, 1):
+        for row in slots(targets, 4, 65536, seed).select("source", "pass", "block").collect():
+            taken[seed, row["source"], row["pass"]].append(row["block"])
+    for seed, source in ((0, "a"), (0, "b"), (1, "a"), (1, "b")):
+        assert sorted(taken[seed, source, 0]) == list(range(n))
+        part = taken[seed, source, 1]
+        tenths = [sum(10 * block // n == k for block in part) for k in range(10)]
+        assert len(set(part)) == more and min(tenths) > 0.9 * more / 10 and max(tenths) < 1.1 * more / 10
+    assert len({frozenset(blocks) for (_, _, turn), blocks in taken.items() if turn == 1}) == 4
+
+
 def test_mixed_documents_hold_the_taken_words(spark):
     texts = [(i, " ".join(f"w{i}.{k}\n" for k in range(30 + i)), f"s{i % 3}") for i in range(12)]
     docs = spark.createDataFrame(texts, "doc_id long, text string, source string")

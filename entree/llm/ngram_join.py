@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 import zlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -55,6 +56,17 @@ def _texts(batches, size: int = 256):
             yield part.column("doc_id"), part.column("text").to_pylist()
 
 
+def added_tables(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sum of one part's count tables. They pass by in batches, so that memory doesn't grow with their number."""
+    total = np.zeros(SLOTS // PARTS, dtype=np.uint32)
+    for batch in tables:
+        part = batch.column("part")[0].as_py()
+        for counts in batch.column("counts"):
+            planes = np.frombuffer(zlib.decompress(counts.as_py()), dtype=np.uint8).reshape(4, -1)
+            total += np.ascontiguousarray(planes.T).view(np.uint32).ravel()
+    yield pa.RecordBatch.from_pydict({"part": [part], "counts": [total.tobytes()]})
+
+
 def slot_totals(rows: DataFrame, slots) -> np.ndarray:
     """How often each slot occurs; ``slots`` makes arrays of slots from a task's Arrow batches.
 
@@ -70,16 +82,9 @@ def slot_totals(rows: DataFrame, slots) -> np.ndarray:
             packed = [zlib.compress(part.view(np.uint8).reshape(-1, 4).T.tobytes(), 1) for part in np.split(own, PARTS)]
             yield pa.RecordBatch.from_pydict({"part": list(range(PARTS)), "counts": packed})
 
-    def add(parts):
-        total = np.zeros(SLOTS // PARTS, dtype=np.uint32)
-        for counts in parts.column("counts"):
-            planes = np.frombuffer(zlib.decompress(counts.as_py()), dtype=np.uint8).reshape(4, -1)
-            total += np.ascontiguousarray(planes.T).view(np.uint32).ravel()
-        return pa.table({"part": [parts.column("part")[0].as_py()], "counts": [total.tobytes()]})
-
     counted = rows.mapInArrow(count, "part long, counts binary")
     total = np.zeros((PARTS, SLOTS // PARTS), dtype=np.uint32)
-    for row in counted.groupBy("part").applyInArrow(add, "part long, counts binary").collect():
+    for row in counted.groupBy("part").applyInArrow(added_tables, "part long, counts binary").collect():
         total[row["part"]] = np.frombuffer(row["counts"], dtype=np.uint32)
     return total.ravel()
 

@@ -1,14 +1,17 @@
 """Components, n-gram join, vector links and the whole pipeline. All rows here are made up for the tests."""
 
 import random
+import weakref
+import zlib
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from entree.llm.components import components
 from entree.llm.embedding_dedup import link_vectors
-from entree.llm.ngram_join import one_of_each_group, similar_documents
+from entree.llm.ngram_join import PARTS, SLOTS, added_tables, id_slots, one_of_each_group, similar_documents, slot_totals
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -75,6 +78,24 @@ def test_groups_equal_those_of_all_pairs(docs, words, percent):
     assert kept == set(label.values())
 
 
+def test_count_tables_are_added_one_batch_at_a_time(spark):
+    packed, seen = zlib.compress(np.ones(SLOTS // PARTS, dtype=np.uint32).view(np.uint8).reshape(-1, 4).T.tobytes()), []
+
+    def tables():
+        for _ in range(6):
+            assert sum(batch() is not None for batch in seen) <= 1
+            batch = pa.RecordBatch.from_pydict({"part": [3, 3], "counts": [packed, packed]})
+            seen.append(weakref.ref(batch))
+            yield batch
+            del batch
+
+    (total,) = added_tables(tables())
+    assert total["part"].to_pylist() == [3] and set(np.frombuffer(total["counts"][0].as_py(), dtype=np.uint32)) == {12}
+    ids = spark.range(0, 3000, 1, 40).selectExpr("id % 1000 as id")
+    want = np.bincount(id_slots(pa.array(range(1000))), minlength=SLOTS) * 3
+    assert (slot_totals(ids, lambda batches: (id_slots(batch.column(0)) for batch in batches)) == want).all()
+
+
 def test_components_of_chains_and_stars(spark):
     numbers = random.Random(8)
     links = [(k, k + 1) for k in range(100, 140)] + [(200, k) for k in range(201, 230)] + [(7, 7)]

@@ -13,10 +13,14 @@ from entree.llm.line_dedup import remove_shared_lines
 from entree.llm.ngram_join import similar_documents
 from entree.llm.packing import pack_documents
 from entree.llm.quality_rules import judge_quality
+from entree.llm.shared import written
+from entree.llm.source_divergence import source_divergence
 from entree.llm.source_mix import mix_sources, taken_words
+from entree.llm.state_language_model import score_texts
 from entree.llm.token_counts import count_tokens
 from entree.llm.token_files import read_token_files, write_token_files
 from entree.llm.toxicity import toxicity_of_documents
+from entree.llm.vector_codes import codebooks_digest, compress_vectors
 
 
 def documents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -100,3 +104,27 @@ def linked_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """Near-duplicate links of every vector, and the one vector of each group that stays."""
     linked = link_vectors(spark.read.parquet(f"{base_dir}/embeddings.parquet"), similarity=0.9)
     return linked.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+
+
+def divergent_sources(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the terms that mark each source."""
+    return source_divergence(documents(spark, base_dir), min_docs=10, top_terms=10)
+
+
+def vector_codes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A four-byte code for every vector, with its error and that of all vectors of its label."""
+    vectors = spark.read.parquet(f"{base_dir}/embeddings.parquet").select("vec_id", "embedding", "label")
+    coded, books = compress_vectors(vectors, n_parts=4, n_entries=256, rounds=4)
+    error = F.aggregate("errors", F.lit(0).cast("long"), lambda total, e: total + e).alias("error")
+    code = F.lower(F.array_join(F.transform("codes", lambda c: F.lpad(F.hex(c), 2, "0")), "")).alias("code")
+    coded = coded.select("vec_id", "label", code, error)
+    labels = written(coded.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error")))
+    coded = coded.join(labels, F.col("label").eqNullSafe(F.col("of_label")))
+    return coded.select("vec_id", "code", "error", "label_error", F.lit(codebooks_digest(books)).alias("codebooks_sha256"))
+
+
+def text_probabilities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How probable each text is to a language model that learns from six sevenths of them, beside plain word counts."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    scored = score_texts(documents(spark, base_dir), learn=~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

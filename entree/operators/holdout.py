@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import ROUND_HALF_UP, Context, Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +12,18 @@ from entree.functions.labels import POSITIVE_DIAGNOSIS
 from entree.operators.features import resolve_features
 from entree.operators.prepare import labelled_training_rows
 from entree.operators.tree import Tree, fit_tree, predict
+RULE_SCHEMA = "node_id bigint, rule string, prediction int"
 
-RULE_FORMAT = "f{feature} {op} {threshold:.6f}"
+
+def six_decimals(value: float) -> Decimal:
+    """The shortest decimal text of a double, rounded to six places with halves away from zero."""
+    return Decimal(repr(float(value))).quantize(Decimal("0.000001"), ROUND_HALF_UP, Context(prec=400))
+
+
+def leaf_rules(tree: Tree) -> list[tuple[int, str, int]]:
+    """``(node_id, rule, prediction)`` of every leaf, with rules such as ``f22 <= 117.345000 AND f7 > 0.100600``."""
+    text = lambda n: tree.rule(n, "f{feature} {op} {threshold:f}", number=six_decimals)
+    return [(leaf.node_id, text(leaf.node_id), leaf.prediction) for leaf in tree.leaves()]
 
 
 def leaf_report(scored: DataFrame, tree: Tree, label: str = "label") -> DataFrame:
@@ -23,10 +34,7 @@ def leaf_report(scored: DataFrame, tree: Tree, label: str = "label") -> DataFram
     leaves show zeros.
     """
     spark = scored.sparkSession
-    leaves = spark.createDataFrame(
-        [(n.node_id, tree.rule(n.node_id, RULE_FORMAT), n.prediction) for n in tree.leaves()],
-        "node_id bigint, rule string, prediction int",
-    )
+    leaves = spark.createDataFrame(leaf_rules(tree), RULE_SCHEMA)
     per_leaf = scored.where(F.col("node_id").isNotNull()).groupBy("node_id").agg(
         F.count(F.lit(1)).alias("n"), F.count_if(F.col(label) == F.col("prediction")).alias("n_correct")
     )

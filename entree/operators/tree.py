@@ -135,8 +135,8 @@ class Tree:
         """The node table: ``node_id, depth, feature_idx, threshold, gain, prediction``."""
         return spark.createDataFrame(self.rows(), NODE_SCHEMA)
 
-    def rule(self, node_id: int, fmt: str = "{feature} {op} {threshold:.6f}", sep: str = " AND ") -> str:
-        """The conditions leading from the root to a node, in root-to-node order."""
+    def rule(self, node_id: int, fmt: str = "{feature} {op} {threshold}", sep: str = " AND ", number: Callable = float) -> str:
+        """The conditions leading from the root to a node, in root-to-node order; ``number`` prepares thresholds for ``fmt``."""
         parts = []
         path = []
         n = node_id
@@ -146,7 +146,7 @@ class Tree:
         for child in reversed(path):
             parent = self.node(child // 2)
             op = "<=" if child % 2 == 0 else ">"
-            parts.append(fmt.format(feature=parent.feature_idx, op=op, threshold=parent.threshold))
+            parts.append(fmt.format(feature=parent.feature_idx, op=op, threshold=number(parent.threshold)))
         return sep.join(parts)
 
     @staticmethod
@@ -286,6 +286,7 @@ class _Candidate:
 @dataclass
 class _GroupState:
     thresholds: tuple[float, ...]
+    usable: set[int] | None = None  # features that may split; all if None
     stats: dict = field(default_factory=dict)  # node_id -> {feature_idx: _Candidate}
     computed: set = field(default_factory=set)
 
@@ -348,7 +349,7 @@ def _decide(state: _GroupState, max_depth: int, reuse: str) -> tuple[dict[int, N
             leaf(n, side_counts)
             return
         excluded = set(used) if reuse == "tree" else set(ancestors)
-        avail = [c for f, c in cands.items() if f not in excluded]
+        avail = [c for f, c in cands.items() if f not in excluded and (state.usable is None or f in state.usable)]
         if not avail:
             if n == 1:
                 raise ValueError("no features to split on")
@@ -638,15 +639,19 @@ def train(
     max_depth: int = 3,
     counting: str = "distinct",
     reuse: str = "tree",
+    usable: Mapping[tuple, set[int]] | None = None,
 ) -> dict[tuple, Tree]:
-    """Grow one tree per group of a :class:`TrainingSet`; returns ``{group key: Tree}``."""
+    """Grow one tree per group of a :class:`TrainingSet`; returns ``{group key: Tree}``.
+
+    ``usable`` limits the features that the trees of some groups may split on.
+    """
     _check_counting(counting)
     if reuse not in REUSE_MODES:
         raise ValueError(f"reuse must be one of {REUSE_MODES}, not {reuse!r}")
     if max_depth < 1:
         raise ValueError("max_depth must be at least 1")
     keys = ts.keys
-    states = {k: _GroupState(t) for k, t in ts.thresholds.items()}
+    states = {k: _GroupState(t, (usable or {}).get(k)) for k, t in ts.thresholds.items()}
     while True:
         partial, frontiers = {}, {}
         for key, st in states.items():

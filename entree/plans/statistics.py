@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from entree.functions.hashing import split_bucket
 from entree.functions.numbers import all_finite
+from entree.operators.cuts import best_cuts
 from entree.operators.features import Features
 from entree.operators.prepare import binarize, exclude_features, side_of, unpivot_features
 from entree.operators.stats import (
@@ -122,6 +123,11 @@ def leaf_labels_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return leaf_labels(_training_counts(spark, base_dir, "distinct"))
 
 
+def best_thresholds(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per feature, the cut with the highest gain among all possible ones, beside the gain of the midrange."""
+    return best_cuts(training_records(spark, base_dir), RECORD_FEATURES)
+
+
 def root_gain_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
     """All features ranked by root gain, with their names and thresholds."""
     candidates = root_candidates(training_records(spark, base_dir), RECORD_FEATURES)

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from entree.functions.hashing import split_bucket
 from entree.operators import holdout
 from entree.operators.evaluate import accuracy, accuracy_columns, confusion_matrix
+from entree.operators.forest import fit_forest, forest_votes
 from entree.operators.tree import (
     NODE_SCHEMA,
     prepare_overlapping_training,
@@ -109,6 +110,12 @@ def holdout_report(spark: SparkSession, base_dir: str, **options) -> DataFrame:
     return report
 
 
+def leaf_rule_text_format(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The leaf rules of the default tree as text: ``node_id, rule, prediction``."""
+    tree, _ = train_default_tree(spark, base_dir)
+    return spark.createDataFrame(holdout.leaf_rules(tree), holdout.RULE_SCHEMA)
+
+
 def train_tree_model(spark: SparkSession, base_dir: str, model_id: str = "entree-default", output: str | None = None) -> DataFrame:
     """The default tree's node table with ``model_id``, ready for later scoring jobs.
 
@@ -135,6 +142,36 @@ def write_model_table(table: DataFrame, output: str) -> None:
     )
 
 
+# ------------------------------------------------------------------- forests
+
+
+def train_forest(spark: SparkSession, base_dir: str, n_trees: int = 15, output: str | None = None) -> tuple[dict[int, Tree], DataFrame]:
+    """A forest trained on the valid training records, and the valid test rows.
+
+    With ``output``, a new folder, the node tables of all trees are written there with their numbers in ``tree``.
+    """
+    train_rows, test_rows = split_records(spark, base_dir)
+    trees = fit_forest(train_rows, "record_id", RECORD_FEATURES, n_trees)
+    if output:
+        numbered = {(t,): tree for t, tree in trees.items()}
+        tree_frame(spark, numbered, ["tree"], T.StructType([T.StructField("tree", T.IntegerType())])).write.parquet(output)
+    return trees, test_rows
+
+
+def forest_vote(spark: SparkSession, base_dir: str, n_trees: int = 15) -> DataFrame:
+    """The vote of 15 small trees on every valid test row: ``record_id, loaded_at, label, votes, prediction``."""
+    trees, test_rows = train_forest(spark, base_dir, n_trees)
+    return forest_votes(test_rows, trees, RECORD_FEATURES, n_trees).select("record_id", "loaded_at", "label", "votes", "prediction")
+
+
+def forest_report(spark: SparkSession, base_dir: str, n_trees: int = 15, output: str | None = None) -> DataFrame:
+    """Holdout accuracy of the forest's vote beside that of the single default tree: ``model, n, n_correct, accuracy``."""
+    trees, test_rows = train_forest(spark, base_dir, n_trees, output)
+    _, single = holdout_scores(spark, base_dir)
+    votes = forest_votes(test_rows, trees, RECORD_FEATURES, n_trees).select("label", "prediction", F.lit("forest").alias("model"))
+    return accuracy(votes.union(single.select("label", "prediction", F.lit("single tree"))), by=["model"])
+
+
 # ------------------------------------------------------------------- sweeps
 
 

@@ -33,8 +33,8 @@ def candidates(rows, thresholds, counting):
     return out
 
 
-def fit(rows, max_depth=3, counting="distinct", reuse="tree"):
-    """Returns {node_id: (feature or None, prediction or None)}."""
+def fit(rows, max_depth=3, counting="distinct", reuse="tree", usable=None):
+    """Returns ({node_id: (feature or None, prediction or None)}, thresholds); ``usable`` limits the features to split on."""
     if not rows:
         raise ValueError("empty")
     n_feat = len(rows[0][0])
@@ -50,7 +50,7 @@ def fit(rows, max_depth=3, counting="distinct", reuse="tree"):
             nodes[n] = (None, 1 if side[0] > side[1] else 0)
             return
         excluded = set(used) if reuse == "tree" else set(ancestors)
-        cands = {f: c for f, c in candidates(node_rows, thresholds, counting).items() if f not in excluded}
+        cands = {f: c for f, c in candidates(node_rows, thresholds, counting).items() if f not in excluded and (usable is None or f in usable)}
         if not cands:
             nodes[n] = (None, 1 if side[0] > side[1] else 0)
             return
@@ -65,3 +65,11 @@ def fit(rows, max_depth=3, counting="distinct", reuse="tree"):
 
     visit(1, 1, rows, [], None)
     return nodes, thresholds
+
+
+def route(nodes, thresholds, x):
+    """The (node_id, prediction) of the leaf that a row of features reaches."""
+    n = 1
+    while nodes[n][0] is not None:
+        n = 2 * n + (x[nodes[n][0]] > thresholds[nodes[n][0]])
+    return n, nodes[n][1]

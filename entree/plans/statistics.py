@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from entree.functions.hashing import split_bucket
 from entree.functions.numbers import all_finite
+from entree.operators import pairs
 from entree.operators.cuts import best_cuts
 from entree.operators.features import Features
 from entree.operators.prepare import binarize, exclude_features, side_of, unpivot_features
@@ -128,6 +129,11 @@ def best_thresholds(spark: SparkSession, base_dir: str) -> DataFrame:
     return best_cuts(training_records(spark, base_dir), RECORD_FEATURES)
 
 
+def pair_gains(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What every pair of features tells about the class beyond the better of the two."""
+    return pairs.pair_gains(training_records(spark, base_dir), RECORD_FEATURES)
+
+
 def root_gain_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
     """All features ranked by root gain, with their names and thresholds."""
     candidates = root_candidates(training_records(spark, base_dir), RECORD_FEATURES)

@@ -18,6 +18,8 @@ from entree.functions.hashing import split_bucket
 from entree.operators import holdout
 from entree.operators.evaluate import accuracy, accuracy_columns, confusion_matrix
 from entree.operators.forest import fit_forest, forest_votes
+from entree.operators.importance import permutation_importance
+from entree.operators.surrogates import predict_with_surrogates, rank_surrogates
 from entree.operators.tree import (
     NODE_SCHEMA,
     prepare_overlapping_training,
@@ -142,6 +144,20 @@ def write_model_table(table: DataFrame, output: str) -> None:
     )
 
 
+def surrogate_splits(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every record row through the default tree, with stand-ins for missing values: ``record_id, loaded_at, node_id, prediction, n_substituted``."""
+    train_rows, _ = split_records(spark, base_dir)
+    tree = fit_tree(train_rows, RECORD_FEATURES)
+    scored = predict_with_surrogates(records(spark, base_dir), tree, rank_surrogates(train_rows, tree, RECORD_FEATURES), RECORD_FEATURES)
+    return scored.select("record_id", "loaded_at", "node_id", "prediction", "n_substituted")
+
+
+def feature_importance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far the default tree's holdout accuracy falls when the values of one feature are shuffled, per feature."""
+    tree, test_rows = train_default_tree(spark, base_dir)
+    return permutation_importance(test_rows, tree, RECORD_FEATURES)
+
+
 # ------------------------------------------------------------------- forests
 
 

@@ -4,6 +4,9 @@ All n-grams stand in one global order, the rare ones first. Two sets of the want
 within their first few, their prefixes. Documents with the same size and prefix form one group, which is
 joined to other groups once for all its members; then members are compared by their whole sets.
 
+Before whole sets are compared, small signatures rule out pairs that can't be similar: every n-gram flips one bit, so
+two signatures differ in no more bits than the sets have n-grams apart.
+
 Links are only needed to tell which documents hang together. So each n-gram first links its documents to one
 of them, and only documents that are still apart afterwards are paired with each other.
 """
@@ -12,11 +15,12 @@ from __future__ import annotations
 
 import math
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -56,19 +60,19 @@ def _texts(batches, size: int = 256):
             yield part.column("doc_id"), part.column("text").to_pylist()
 
 
-def added_tables(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The sum of one part's count tables. They pass by in batches, so that memory doesn't grow with their number."""
+def added_tables(tables: Iterator[pa.RecordBatch], pack: Callable[[np.ndarray], bytes] = np.ndarray.tobytes) -> Iterator[pa.RecordBatch]:
+    """The sum of one part's count tables, packed. They pass by in batches, so that memory doesn't grow with their number."""
     total = np.zeros(SLOTS // PARTS, dtype=np.uint32)
     for batch in tables:
         part = batch.column("part")[0].as_py()
         for counts in batch.column("counts"):
             planes = np.frombuffer(zlib.decompress(counts.as_py()), dtype=np.uint8).reshape(4, -1)
             total += np.ascontiguousarray(planes.T).view(np.uint32).ravel()
-    yield pa.RecordBatch.from_pydict({"part": [part], "counts": [total.tobytes()]})
+    yield pa.RecordBatch.from_pydict({"part": [part], "counts": [pack(total)]})
 
 
-def slot_totals(rows: DataFrame, slots) -> np.ndarray:
-    """How often each slot occurs; ``slots`` makes arrays of slots from a task's Arrow batches.
+def packed_totals(rows: DataFrame, slots, pack: Callable[[np.ndarray], bytes]) -> bytes:
+    """How often each slot occurs, packed part by part in the tasks; ``slots`` makes arrays of slots from a task's Arrow batches.
 
     Every task adds up its own rows, so that only tables of a fixed size are added and sent to the driver.
     """
@@ -82,43 +86,70 @@ def slot_totals(rows: DataFrame, slots) -> np.ndarray:
             packed = [zlib.compress(part.view(np.uint8).reshape(-1, 4).T.tobytes(), 1) for part in np.split(own, PARTS)]
             yield pa.RecordBatch.from_pydict({"part": list(range(PARTS)), "counts": packed})
 
-    counted = rows.mapInArrow(count, "part long, counts binary")
-    total = np.zeros((PARTS, SLOTS // PARTS), dtype=np.uint32)
-    for row in counted.groupBy("part").applyInArrow(added_tables, "part long, counts binary").collect():
-        total[row["part"]] = np.frombuffer(row["counts"], dtype=np.uint32)
-    return total.ravel()
+    def add(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from added_tables(tables, pack)
+
+    parts = [pack(np.zeros(SLOTS // PARTS, dtype=np.uint32))] * PARTS
+    for row in rows.mapInArrow(count, "part long, counts binary").groupBy("part").applyInArrow(add, "part long, counts binary").collect():
+        parts[row["part"]] = bytes(row["counts"])
+    return b"".join(parts)
+
+
+def slot_totals(rows: DataFrame, slots) -> np.ndarray:
+    """How often each slot occurs, as numbers; see ``packed_totals``."""
+    return np.frombuffer(packed_totals(rows, slots, np.ndarray.tobytes), dtype=np.uint32)
 
 
 def frequency_levels(docs: DataFrame, words: int) -> np.ndarray:
-    """For each slot, 0 if its n-grams are as frequent as most, else about the logarithm of how much more."""
+    """For each slot, 0 if it is as full as chance allows, else about the logarithm of what it holds beyond that."""
 
     def slots(batches):
         for _, texts in _texts(batches):
             yield (np.concatenate([shingles(text, words) for text in texts]) % SLOTS).astype(np.int64)
 
     total = slot_totals(docs.select("doc_id", "text"), slots)
-    return np.ceil(np.log2(np.maximum(total / np.float32(1.5 * total.mean() + 4), 1))).astype(np.uint8)
+    usual = total.mean() + 3 * math.sqrt(total.mean()) + 2
+    # Part by part, as numbers with a fraction take twice the memory.
+    return np.concatenate([np.ceil(np.log2(np.maximum(part - usual, 1))).astype(np.uint8) for part in np.split(total, PARTS)])
+
+
+def signature(hashes: np.ndarray) -> bytes:
+    """Bits that each n-gram flips by its hash: 1024, or as many as there are n-grams, rounded up to a power of two."""
+    n_bits = max(1024, 1 << max(0, len(hashes) - 1).bit_length())
+    return np.packbits(np.bincount((hashes & np.uint64(n_bits - 1)).astype(np.int64), minlength=n_bits) % 2 > 0, bitorder="little").tobytes()
+
+
+def differing_bits(a: bytes, b: bytes) -> int:
+    """How many bits of two signatures differ. The halves of a longer one are put together until both are as long."""
+    x, y = (np.frombuffer(bits, dtype=np.uint64) for bits in (a, b))
+    while len(x) != len(y):
+        x, y = (v if len(v) == min(len(x), len(y)) else v[: len(v) // 2] ^ v[len(v) // 2 :] for v in (x, y))
+    return int(np.bitwise_count(x ^ y).sum())
 
 
 def prefixes(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """(doc_id, n_shingles, set_hash, prefix_hash, prefix) of every document, with a prefix that serves ``percent``."""
+    """(doc_id, n_shingles, set_hash, signature, prefix_hash, prefix) of every document, with a prefix that serves ``percent``."""
     levels = docs.sparkSession.sparkContext.broadcast(frequency_levels(docs, words))
 
     def scan(batches):
         for doc_ids, texts in _texts(batches):
-            sizes, hashes, start_hashes, starts = [], [], [], []
+            sizes, hashes, signatures, start_hashes, starts = [], [], [], [], []
             for text in texts:
                 own = shingles(text, words)
                 keep = len(own) - math.ceil(len(own) * percent / 100) + 1 if len(own) else 0
                 order = np.argsort(levels.value[(own % SLOTS).astype(np.int64)], kind="stable")[:keep]
                 sizes.append(len(own))
                 hashes.append(xxhash.xxh3_128_digest(own.tobytes()))
+                signatures.append(signature(own))
                 starts.append(own[order].view(np.int64))
                 start_hashes.append(xxhash.xxh3_128_digest(starts[-1].tobytes()))
-            columns = [doc_ids, pa.array(sizes, pa.int64()), pa.array(hashes, pa.binary()), pa.array(start_hashes, pa.binary()), pa.array(starts, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_hash", "prefix_hash", "prefix"])
+            digests = [pa.array(x, pa.binary()) for x in (hashes, signatures, start_hashes)]
+            columns = [doc_ids, pa.array(sizes, pa.int64()), *digests, pa.array(starts, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_hash", "signature", "prefix_hash", "prefix"])
 
-    return docs.select("doc_id", "text").mapInArrow(scan, "doc_id long, n_shingles long, set_hash binary, prefix_hash binary, prefix array<long>")
+    return docs.select("doc_id", "text").mapInArrow(
+        scan, "doc_id long, n_shingles long, set_hash binary, signature binary, prefix_hash binary, prefix array<long>"
+    )
 
 
 def id_slots(doc_ids: pa.Array) -> np.ndarray:
@@ -139,15 +170,41 @@ def unpacked_set(packed: bytes) -> np.ndarray:
     return upper << np.uint64(32) | np.frombuffer(packed[n:], dtype=np.uint32)
 
 
+def ids_in(pairs: DataFrame) -> Broadcast:
+    """A table of bits by ``id_slots`` that is set for every id in ``pairs``, of a fixed size."""
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
+    bits = packed_totals(ids, lambda batches: (id_slots(batch.column(0)) for batch in batches), lambda total: np.packbits(total > 0).tobytes())
+    return pairs.sparkSession.sparkContext.broadcast(np.frombuffer(bits, dtype=np.uint8))
+
+
+def possible_pairs(pairs: DataFrame, scanned: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose signatures in ``scanned`` don't rule out a similarity of ``percent``; it loses no similar pair."""
+    wanted = ids_in(pairs)
+
+    def keep(batches):
+        listed = np.unpackbits(wanted.value).astype(bool)
+        for batch in batches:
+            yield batch.filter(pa.array(listed[id_slots(batch.column("doc_id"))]))
+
+    def compare(batches):
+        for batch in batches:
+            sides = zip(*[batch.column(c).to_pylist() for c in ("n_a", "n_b", "signature_a", "signature_b")])
+            hit = [(100 + percent) * differing_bits(x, y) <= (100 - percent) * (n_a + n_b) for n_a, n_b, x, y in sides]
+            yield batch.select(["a", "b"]).filter(pa.array(hit, pa.bool_()))
+
+    small = scanned.select("doc_id", "n_shingles", "signature")
+    small = small.mapInArrow(keep, small.schema)
+    sides = pairs.join(small.toDF("a", "n_a", "signature_a"), "a").join(small.toDF("b", "n_b", "signature_b"), "b")
+    return sides.mapInArrow(compare, "a long, b long").distinct()
+
+
 def similar_pairs(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (a, b) of ids whose texts have ``100 * intersection >= percent * union`` n-grams.
 
     Only texts whose id may be in a pair, by a table of slots, are turned into sets and sent to their pairs.
     Sets of 40-bit hashes are compared, in which two n-grams of a pair of texts practically never coincide.
     """
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
-    wanted = slot_totals(ids, lambda batches: (id_slots(batch.column(0)) for batch in batches)) > 0
-    wanted = docs.sparkSession.sparkContext.broadcast(np.packbits(wanted))
+    wanted = ids_in(pairs)
 
     def scan(batches):
         listed = np.unpackbits(wanted.value).astype(bool)
@@ -207,7 +264,8 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     nearest = shared.join(centres, "gram").where((F.col("group_id") != F.col("centre.group_id")) & close).groupBy("group_id").agg(F.min("centre").alias("centre"))
     stars = written(nearest.select(F.col("group_id").alias("a"), F.col("centre.group_id").alias("b")).union(in_group))
     texts = docs.where("doc_id is not null")
-    links = written(similar_pairs(stars, texts, words, percent))
+    compared = lambda pairs: similar_pairs(written(possible_pairs(pairs, filled, percent)), texts, words, percent)
+    links = written(compared(stars))
 
     joined = components(links)
     placed = members.join(joined.toDF("class_id", "joined"), "class_id", "left").withColumn("joined", F.coalesce("joined", "class_id"))
@@ -225,7 +283,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
         & possible(F.col("n_a"), F.col("at_a"), F.col("n_b"), F.col("at_b"), percent)
     )
     rest = written(meet.select(F.col("class_id_a").alias("a"), F.col("class_id_b").alias("b")).distinct())
-    links = links.union(similar_pairs(rest, texts, words, percent))
+    links = links.union(compared(rest))
 
     whole = components(links).toDF("class_id", "component_id")
     found = classes.join(whole, "class_id", "left").select("n_shingles", "set_hash", F.coalesce("component_id", "class_id").alias("component_id"))

@@ -11,7 +11,7 @@ import pytest
 
 from entree.llm.components import components
 from entree.llm.embedding_dedup import link_vectors
-from entree.llm.ngram_join import PARTS, SLOTS, added_tables, id_slots, one_of_each_group, similar_documents, slot_totals
+from entree.llm.ngram_join import PARTS, SLOTS, added_tables, differing_bits, id_slots, one_of_each_group, signature, similar_documents, slot_totals
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -78,6 +78,14 @@ def test_groups_equal_those_of_all_pairs(docs, words, percent):
     assert kept == set(label.values())
 
 
+def test_signatures_never_differ_by_more_than_their_sets():
+    random = np.random.default_rng(6)
+    for n, m, common in ((0, 5, 0), (30, 30, 28), (900, 1300, 800), (5000, 1500, 1400), (40000, 900, 0), (3000, 3000, 3000)):
+        x, y, both = (random.integers(0, 1 << 63, k, dtype=np.uint64) for k in (n - common, m - common, common))
+        differing = differing_bits(signature(np.concatenate([x, both])), signature(np.concatenate([both, y])))
+        assert differing <= len(x) + len(y) and (differing > 0 or common == n == m)
+
+
 def test_count_tables_are_added_one_batch_at_a_time(spark):
     packed, seen = zlib.compress(np.ones(SLOTS // PARTS, dtype=np.uint32).view(np.uint8).reshape(-1, 4).T.tobytes()), []
 

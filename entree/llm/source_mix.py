@@ -131,23 +131,37 @@ def taken_words(pieces: Column) -> Column:
     return F.aggregate(pieces, F.lit(0).cast("long"), lambda n, piece: n + piece["n_words"])
 
 
+def unbroken(pieces: Column) -> Column:
+    """Sorted pieces as runs of ``(pass, first_word, n_words)``: pieces that follow each other in one pass are one run."""
+
+    def add(runs: Column, piece: Column) -> Column:
+        last = F.try_element_at(runs, F.lit(-1))
+        follows = (last["pass"] == piece["pass"]) & (last["first_word"] + last["n_words"] == piece["first_word"])
+        longer = F.struct(last["pass"].alias("pass"), last["first_word"].alias("first_word"), (last["n_words"] + piece["n_words"]).alias("n_words"))
+        own = F.struct(*[piece[c].alias(c) for c in ("pass", "first_word", "n_words")])
+        return F.when(follows, F.concat(F.slice(runs, 1, F.size(runs) - 1), F.array(longer))).otherwise(F.concat(runs, F.array(own)))
+
+    return F.aggregate(pieces, F.array().cast("array<struct<pass: bigint, first_word: bigint, n_words: bigint>>"), add)
+
+
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
-    """The mix as documents: for each pass over a document, a row with the words that this pass takes.
+    """The mix as documents: a row for each unbroken run of words that one pass takes from a document.
 
-    All columns of ``docs`` pass through. White space between the taken words stays as it was. Documents of
-    which nothing is taken have no row; rows that repeat a ``doc_id`` and text are taken as one.
+    No text joins passages that don't follow each other. All columns of ``docs`` pass through. White space between
+    the taken words stays as it was. Documents of which nothing is taken have no row; rows that repeat a ``doc_id``,
+    source and text are one document, which takes what all of them would.
     """
-    plan = mix_sources(docs, **options).where(F.size("pieces") > 0)
     key = ["doc_id", "source", "text_hash"]
-    passes = plan.groupBy(*[F.col(c).alias(f"_{c}") for c in key]).agg(F.flatten(F.collect_list("pieces")).alias("_pieces"))
-    rows = docs.withColumn("_hash", F.xxhash64(F.coalesce("text", F.lit("")))).dropDuplicates(["doc_id", "source", "_hash"])
-    same = F.col("doc_id").eqNullSafe(F.col("_doc_id")) & docs["source"].eqNullSafe(F.col("_source"))
-    rows = rows.join(passes, same & (F.col("_hash") == F.col("_text_hash")))
-    rows = rows.withColumn("_pass", F.explode(F.array_distinct(F.col("_pieces.pass"))))
-    own = F.sort_array(F.filter("_pieces", lambda p: p["pass"] == F.col("_pass")))
-    units = F.split("text", rf"(?<={SPACE_CLASS})(?=[^\x20\x09-\x0D])")
-    cut = let(
+    plan = mix_sources(docs, **options).where(F.size("pieces") > 0).select(*key, unbroken(F.col("pieces")).alias("runs"))
+    plan = plan.groupBy(*[F.col(c).alias(f"of_{c}") for c in key]).agg(F.flatten(F.collect_list("runs")).alias("runs"))
+    # Columns of the table stay apart in one struct, so that no name can clash with those used here.
+    rows = docs.select("doc_id", "source", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"), F.struct(*docs.columns).alias("row"))
+    same = F.col("doc_id").eqNullSafe(F.col("of_doc_id")) & F.col("source").eqNullSafe(F.col("of_source"))
+    rows = rows.dropDuplicates(key).join(plan, same & (F.col("text_hash") == F.col("of_text_hash")))
+    units = F.split("row.text", rf"(?<={SPACE_CLASS})(?=[^\x20\x09-\x0D])")
+    texts = let(
         F.filter(units, lambda u: u.rlike(r"[^\x20\x09-\x0D]")),
-        lambda words: F.array_join(F.flatten(F.transform(own, lambda p: F.slice(words, (p["first_word"] + 1).cast("int"), p["n_words"].cast("int")))), ""),
+        lambda words: F.transform("runs", lambda r: F.array_join(F.slice(words, (r["first_word"] + 1).cast("int"), r["n_words"].cast("int")), "")),
     )
-    return rows.withColumn("text", cut).select(*docs.columns)
+    rows = rows.select("row", F.explode(texts).alias("text"))
+    return rows.select(*[F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])

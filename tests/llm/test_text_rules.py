@@ -207,6 +207,20 @@ def test_mixed_documents_hold_the_taken_words(spark):
     assert got == {i: n for i, n in want.items() if n}
 
 
+def test_mixed_documents_never_join_distant_passages(spark):
+    texts = {i: " ".join(f"w{i}.{k}" for k in range(3000)) for i in range(30)}
+    rows = [(i, t, f"s{i % 3}", i, str(i), i) for i, t in texts.items()]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, row int, text_hash string, runs int")
+    want = {r["doc_id"]: r["n"] for r in mix_sources(docs).select("doc_id", taken_words(F.col("pieces")).alias("n")).collect()}
+    mixed = mixed_documents(docs).collect()
+    assert all(r["text"].strip() in texts[r["doc_id"]] and (r["row"], r["text_hash"], r["runs"]) == (r["doc_id"], str(r["doc_id"]), r["doc_id"]) for r in mixed)
+    assert any(len(r["text"].split()) < 3000 for r in mixed)
+    taken = defaultdict(int)
+    for r in mixed:
+        taken[r["doc_id"]] += len(r["text"].split())
+    assert taken == {i: n for i, n in want.items() if n}
+
+
 def test_empty_tables(docs):
     empty = docs.limit(0).drop("_surplus")
     for operator in (remove_shared_lines, judge_quality, keep_good_documents, find_licenses, mix_sources, mixed_documents):

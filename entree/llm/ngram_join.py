@@ -31,6 +31,8 @@ from entree.llm.shared import written
 #: one slot cost time, not results.
 SLOTS = 1 << 23
 PARTS = 16
+#: The columns of a short signature of 256 bits, which goes wherever a document may be paired.
+SHORT = ["bits0", "bits1", "bits2", "bits3"]
 
 
 def shingles(text: str | None, words: int) -> np.ndarray:
@@ -119,6 +121,12 @@ def signature(hashes: np.ndarray) -> bytes:
     return np.packbits(np.bincount((hashes & np.uint64(n_bits - 1)).astype(np.int64), minlength=n_bits) % 2 > 0, bitorder="little").tobytes()
 
 
+def shortened(signatures: list[bytes]) -> np.ndarray:
+    """The 256 bits of each signature that remain when its parts are put together, as four numbers (columns)."""
+    folded = [np.bitwise_xor.reduce(np.frombuffer(bits, dtype=np.int64).reshape(-1, len(SHORT))) for bits in signatures]
+    return np.array(folded, dtype=np.int64).reshape(-1, len(SHORT))
+
+
 def differing_bits(a: bytes, b: bytes) -> int:
     """How many bits of two signatures differ. The halves of a longer one are put together until both are as long."""
     x, y = (np.frombuffer(bits, dtype=np.uint64) for bits in (a, b))
@@ -128,7 +136,7 @@ def differing_bits(a: bytes, b: bytes) -> int:
 
 
 def prefixes(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """(doc_id, n_shingles, set_hash, signature, prefix_hash, prefix) of every document, with a prefix that serves ``percent``."""
+    """(doc_id, n_shingles, set_hash, signature, prefix_hash, prefix, *SHORT) of every document, with a prefix that serves ``percent``."""
     levels = docs.sparkSession.sparkContext.broadcast(frequency_levels(docs, words))
 
     def scan(batches):
@@ -144,12 +152,11 @@ def prefixes(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 starts.append(own[order].view(np.int64))
                 start_hashes.append(xxhash.xxh3_128_digest(starts[-1].tobytes()))
             digests = [pa.array(x, pa.binary()) for x in (hashes, signatures, start_hashes)]
-            columns = [doc_ids, pa.array(sizes, pa.int64()), *digests, pa.array(starts, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_hash", "signature", "prefix_hash", "prefix"])
+            columns = [doc_ids, pa.array(sizes, pa.int64()), *digests, pa.array(starts, pa.list_(pa.int64())), *shortened(signatures).T]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_hash", "signature", "prefix_hash", "prefix", *SHORT])
 
-    return docs.select("doc_id", "text").mapInArrow(
-        scan, "doc_id long, n_shingles long, set_hash binary, signature binary, prefix_hash binary, prefix array<long>"
-    )
+    kinds = "doc_id long, n_shingles long, set_hash binary, signature binary, prefix_hash binary, prefix array<long>"
+    return docs.select("doc_id", "text").mapInArrow(scan, ", ".join([kinds, *(f"{c} long" for c in SHORT)]))
 
 
 def id_slots(doc_ids: pa.Array) -> np.ndarray:
@@ -245,9 +252,9 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     scanned = written(prefixes(docs, words, percent))
     # Equal sets are one class; classes of equal size and prefix are one group. Both are named after their first document.
     filled = scanned.where("n_shingles > 0 and doc_id is not null")
-    classes = written(filled.groupBy("n_shingles", "set_hash", "prefix_hash").agg(F.min("doc_id").alias("class_id")))
+    classes = written(filled.groupBy("n_shingles", "set_hash", "prefix_hash").agg(F.min("doc_id").alias("class_id"), *[F.min(c).alias(c) for c in SHORT]))
     groups = classes.groupBy("n_shingles", "prefix_hash").agg(F.min("class_id").alias("group_id"))
-    members = classes.join(groups, ["n_shingles", "prefix_hash"]).select("class_id", "group_id", F.col("n_shingles").alias("n"))
+    members = classes.join(groups, ["n_shingles", "prefix_hash"]).select("class_id", "group_id", F.col("n_shingles").alias("n"), *SHORT)
     members = written(members)
 
     heads = filled.join(members.select(F.col("group_id").alias("doc_id")).distinct(), "doc_id", "left_semi")
@@ -273,14 +280,16 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     # A group is a gram of its own at place 0, so that its members are paired as well.
     by_gram = shared.select("gram", "at", "group_id").join(placed, "group_id")
     by_group = placed.join(in_group.select(F.col("b").alias("group_id")).distinct(), "group_id")
-    rows = by_gram.select("gram", "at", "class_id", "n", "joined").withColumn("kind", F.lit(0))
-    rows = rows.union(by_group.select(F.col("group_id").alias("gram"), F.lit(0), "class_id", "n", "joined", F.lit(1)))
+    rows = by_gram.select("gram", "at", "class_id", "n", "joined", *SHORT).withColumn("kind", F.lit(0))
+    rows = rows.union(by_group.select(F.col("group_id").alias("gram"), F.lit(0), "class_id", "n", "joined", *SHORT, F.lit(1)))
     apart = rows.groupBy("kind", "gram").agg(F.min("joined").alias("low"), F.max("joined").alias("high")).where("low < high")
     rows = written(rows.join(apart.select("kind", "gram"), ["kind", "gram"]))
-    left, right = (rows.select("kind", "gram", *[F.col(c).alias(f"{c}_{side}") for c in ("class_id", "at", "n", "joined")]) for side in "ab")
+    left, right = (rows.select("kind", "gram", *[F.col(c).alias(f"{c}_{side}") for c in ("class_id", "at", "n", "joined", *SHORT)]) for side in "ab")
+    differing = sum((F.bit_count(F.col(f"{c}_a").bitwiseXOR(F.col(f"{c}_b"))) for c in SHORT), F.lit(0))
     meet = left.join(right, ["kind", "gram"]).where(
         (F.col("class_id_a") > F.col("class_id_b")) & (F.col("joined_a") != F.col("joined_b"))
         & possible(F.col("n_a"), F.col("at_a"), F.col("n_b"), F.col("at_b"), percent)
+        & ((100 + percent) * differing <= (100 - percent) * (F.col("n_a") + F.col("n_b")))
     )
     rest = written(meet.select(F.col("class_id_a").alias("a"), F.col("class_id_b").alias("b")).distinct())
     links = links.union(compared(rest))

@@ -11,7 +11,7 @@ import pytest
 
 from entree.llm.components import components
 from entree.llm.embedding_dedup import link_vectors
-from entree.llm.ngram_join import PARTS, SLOTS, added_tables, differing_bits, id_slots, one_of_each_group, signature, similar_documents, slot_totals
+from entree.llm.ngram_join import PARTS, SLOTS, added_tables, differing_bits, id_slots, one_of_each_group, shortened, signature, similar_documents, slot_totals
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -84,6 +84,8 @@ def test_signatures_never_differ_by_more_than_their_sets():
         x, y, both = (random.integers(0, 1 << 63, k, dtype=np.uint64) for k in (n - common, m - common, common))
         differing = differing_bits(signature(np.concatenate([x, both])), signature(np.concatenate([both, y])))
         assert differing <= len(x) + len(y) and (differing > 0 or common == n == m)
+        short = shortened([signature(np.concatenate([x, both])), signature(np.concatenate([both, y]))]).view(np.uint64)
+        assert np.bitwise_count(short[0] ^ short[1]).sum() <= differing
 
 
 def test_count_tables_are_added_one_batch_at_a_time(spark):

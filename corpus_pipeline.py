@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from entree.llm.line_dedup import remove_shared_lines
+from entree.llm.line_dedup import keep_own_lines
 from entree.llm.ngram_join import one_of_each_group
 from entree.llm.packing import pack_documents
 from entree.llm.quality_rules import keep_good_documents
@@ -25,7 +25,7 @@ def good_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataF
 
 def without_shared_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents without the lines that others hold as well."""
-    return remove_shared_lines(docs).select(docs.columns)
+    return keep_own_lines(docs)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -10,10 +10,10 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from entree.llm.shared import SPACES, lower_ascii, shared_folder, written
+from entree.llm.shared import SPACES, given_back, lower_ascii, set_apart, shared_folder, written
 
 HASHES = ["h1", "h2"]
 
@@ -81,17 +81,7 @@ class LineRuns:
         return (runs[0] if len(runs) == 1 else self._merged(runs)).where(F.col("n_docs") >= min_docs)
 
 
-def remove_shared_lines(docs: DataFrame, min_docs: int = 5, min_chars: int = 40, batches: int = 4) -> DataFrame:
-    """Take lines that many documents share out of all of them but the one with the largest ``doc_id``.
-
-    A line counts as shared when ``min_docs`` documents or more hold its key (see ``line_key``) and the key
-    has ``min_chars`` code points or more. Needs ``doc_id`` and ``text``; every other column passes through.
-    Adds ``n_lines`` (before the removal) and ``n_dropped``, and ``text`` is what stays, joined by line feeds.
-
-    Null and empty texts are one empty line and become empty text. Rows without ``doc_id`` keep their lines.
-    Rows that repeat a ``doc_id`` are one document to the counts, and each of them stays as a row. The table
-    is taken in ``batches`` parts by hash of ``doc_id``, as if they were delivered one after the other.
-    """
+def _lines_removed(docs: DataFrame, min_docs: int = 5, min_chars: int = 40, batches: int = 4) -> tuple[DataFrame, dict[str, Column]]:
     spark = docs.sparkSession
     folder = shared_folder(spark)
     lines = line_hashes(docs, min_chars).withColumn("batch", F.pmod(F.xxhash64("doc_id"), F.lit(batches)).cast("int"))
@@ -106,15 +96,38 @@ def remove_shared_lines(docs: DataFrame, min_docs: int = 5, min_chars: int = 40,
         .groupBy(F.col("doc_id").alias("_surplus_of"))
         .agg(F.collect_set("h1").alias("_surplus"))
     )
-    all_lines = F.split(F.coalesce("text", F.lit("")), "\n")
+    rows, given = set_apart(docs)
+    text = F.coalesce(given["text"], F.lit(""))
+    all_lines = F.split(text, "\n")
     stay = F.filter(
         all_lines,
         lambda line: (F.char_length(F.btrim(line, F.lit(SPACES))) < min_chars)
         | ~F.array_contains("_surplus", F.xxhash64(line_key(line))),
     )
-    out = docs.join(surplus, docs["doc_id"] == F.col("_surplus_of"), "left")
+    rows = rows.join(surplus, given["doc_id"] == F.col("_surplus_of"), "left")
     kept = F.when(F.col("_surplus").isNotNull(), stay)
-    out = out.withColumns({"_kept": kept, "n_lines": F.size(all_lines).cast("long")})
-    text = F.when(F.col("_kept").isNull(), F.coalesce("text", F.lit(""))).otherwise(F.array_join("_kept", "\n"))
+    rows = rows.withColumns({"_kept": kept, "n_lines": F.size(all_lines).cast("long")})
     dropped = F.when(F.col("_kept").isNull(), 0).otherwise(F.col("n_lines") - F.size("_kept")).cast("long")
-    return out.withColumns({"n_dropped": dropped, "text": text}).drop("_surplus", "_surplus_of", "_kept")
+    left = F.when(F.col("_kept").isNull(), text).otherwise(F.array_join("_kept", "\n"))
+    return rows.withColumns({"n_dropped": dropped, "_left": left}), given | {"text": F.col("_left")}
+
+
+def remove_shared_lines(docs: DataFrame, min_docs: int = 5, min_chars: int = 40, batches: int = 4) -> DataFrame:
+    """Take lines that many documents share out of all of them but the one with the largest ``doc_id``.
+
+    A line counts as shared when ``min_docs`` documents or more hold its key (see ``line_key``) and the key
+    has ``min_chars`` code points or more. Needs ``doc_id`` and ``text``; every other column passes through.
+    Adds ``n_lines`` (before the removal) and ``n_dropped``, which replace columns of these names, and ``text`` is
+    what stays, joined by line feeds.
+
+    Null and empty texts are one empty line and become empty text. Rows without ``doc_id`` keep their lines.
+    Rows that repeat a ``doc_id`` are one document to the counts, and each of them stays as a row. The table
+    is taken in ``batches`` parts by hash of ``doc_id``, as if they were delivered one after the other.
+    """
+    rows, given = _lines_removed(docs, min_docs, min_chars, batches)
+    return given_back(rows, given, ["n_lines", "n_dropped"])
+
+
+def keep_own_lines(docs: DataFrame, **limits) -> DataFrame:
+    """``docs`` with all its columns and the texts that ``remove_shared_lines`` leaves."""
+    return given_back(*_lines_removed(docs, **limits))

@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from entree.llm.line_dedup import line_key
-from entree.llm.shared import SPACE_CLASS, let, words_of
+from entree.llm.shared import SPACE_CLASS, given_back, let, set_apart, words_of, written
 
 WINDOW = 5
+MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
 def repeated_words(words: Column) -> Column:
@@ -60,38 +61,44 @@ def text_measures(text: Column) -> dict[str, Column]:
     }
 
 
-def host_lines(docs: DataFrame, host: str, max_docs: int, max_share: float) -> DataFrame:
-    """For each text with boilerplate of its host, the hashes of the lines that it should lose.
+def host_lines(texts: DataFrame, max_docs: int, max_share: float) -> DataFrame:
+    """The boilerplate lines of each host that has any: ``common_host`` and ``common``, an array of (line_hash, first_doc).
 
-    A line is boilerplate when more than ``max_docs`` different texts of one host hold it, and more than
-    ``max_share`` of all its different texts; it stays with the smallest ``doc_id``. Exact copies of a text
-    count once here, as removing copies is another job.
+    ``texts`` has ``doc_id``, ``host`` and ``text``. A line is boilerplate when more than ``max_docs`` different
+    texts of one host hold it, and more than ``max_share`` of all its different texts; it stays with the smallest
+    ``doc_id``. Exact copies of a text count once here, as removing copies is another job. However large a host
+    is, it has at most ``1 / max_share`` times as many such lines as its texts have on average.
     """
-    texts = docs.select("doc_id", F.col(host).alias("_host"), F.coalesce("text", F.lit("")).alias("text"))
-    texts = texts.withColumn("text_hash", F.xxhash64("text"))
-    totals = texts.select("_host", "text_hash").distinct().groupBy(F.col("_host").alias("_total_host")).agg(F.count("*").alias("n_all"))
-    lines = texts.select("doc_id", "_host", "text_hash", F.explode(F.split("text", "\n")).alias("line"))
-    lines = lines.select("doc_id", "_host", "text_hash", line_key(F.col("line")).alias("key")).where("key <> ''")
-    lines = lines.select("doc_id", "_host", "text_hash", F.xxhash64("key").alias("line_hash"))
-    texts_with = lines.groupBy("_host", "line_hash", "text_hash").agg(F.min("doc_id").alias("first_doc"))
-    common = (
-        texts_with.groupBy("_host", "line_hash")
+    texts = texts.select("doc_id", "host", F.coalesce("text", F.lit("")).alias("text")).withColumn("text_hash", F.xxhash64("text"))
+    totals = texts.select("host", "text_hash").distinct().groupBy(F.col("host").alias("total_host")).agg(F.count("*").alias("n_all"))
+    lines = texts.select("doc_id", "host", "text_hash", F.explode(F.split("text", "\n")).alias("line"))
+    lines = lines.select("doc_id", "host", "text_hash", line_key(F.col("line")).alias("key")).where("key <> ''")
+    texts_with = lines.groupBy("host", F.xxhash64("key").alias("line_hash"), "text_hash").agg(F.min("doc_id").alias("first_doc"))
+    return (
+        texts_with.groupBy("host", "line_hash")
         .agg(F.count("*").alias("n_texts"), F.min("first_doc").alias("first_doc"))
         .where((F.col("n_texts") > max_docs) & F.col("first_doc").isNotNull())
-        .join(totals, F.col("_host").eqNullSafe(F.col("_total_host")))
+        .join(totals, F.col("host").eqNullSafe(F.col("total_host")))
         .where(F.col("n_texts") > max_share * F.col("n_all"))
-        .select(F.col("_host").alias("_common_host"), F.col("line_hash").alias("_common_hash"), "first_doc")
+        .groupBy(F.col("host").alias("common_host"))
+        .agg(F.collect_list(F.struct("line_hash", "first_doc")).alias("common"))
     )
-    found = F.col("_host").eqNullSafe(F.col("_common_host")) & (F.col("line_hash") == F.col("_common_hash"))
-    return (
-        lines.join(common, found)
-        .where(~F.col("doc_id").eqNullSafe(F.col("first_doc")))
-        .groupBy(*[F.col(c).alias(f"_of_{c}") for c in ("doc_id", "_host", "text_hash")])
-        .agg(F.collect_set("line_hash").alias("_taken"))
+
+
+def without_lines(text: Column, hashes: Column) -> Column:
+    """``text`` without the lines whose keys have one of the ``hashes``; null if it has none of them."""
+
+    def stay(lines: Column) -> Column:
+        return F.filter(lines, lambda line: ~F.array_contains(hashes, F.xxhash64(line_key(line))))
+
+    shorter = let(
+        F.split(text, "\n"),
+        lambda lines: let(stay(lines), lambda left: F.when(F.size(left) < F.size(lines), F.array_join(left, "\n"))),
     )
+    return F.when(F.size(hashes) > 0, shorter)
 
 
-def judge_quality(
+def _judged(
     docs: DataFrame,
     host: str = "source",
     max_docs: int = 10,
@@ -99,34 +106,42 @@ def judge_quality(
     max_boilerplate: float = 0.9,
     min_words: int = 10,
     max_repeated_pct: int = 20,
-) -> DataFrame:
+) -> tuple[DataFrame, dict[str, Column]]:
+    rows, given = set_apart(docs)
+    doc_id, text = given["doc_id"], given["text"]
+    # Written first, so that Spark knows its size when it plans the join: a small table never moves the texts.
+    common = written(host_lines(rows.select(doc_id.alias("doc_id"), given[host].alias("host"), text.alias("text")), max_docs, max_share))
+    rows = rows.join(common, given[host].eqNullSafe(F.col("common_host")), "left")
+    others = F.transform(F.filter("common", lambda c: ~c["first_doc"].eqNullSafe(doc_id)), lambda c: c["line_hash"])
+    rows = rows.withColumn("_taken", others).withColumns({"_words": words_of(text), "_left": without_lines(text, F.col("_taken"))})
+    measures = {name: m.cast("long").alias(name) for name, m in text_measures(text).items()}
+    n_left = F.when(F.col("_left").isNotNull(), F.size(words_of(F.col("_left"))))
+    rows = rows.select(*given.values(), "_left", *measures.values(), n_left.alias("_n_left"))
+    failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated_pct * F.col("n_words"))
+    rows = rows.withColumns({"boilerplate": F.coalesce(1 - F.col("_n_left") / F.col("n_words"), F.lit(0.0)), "base_failed": failed})
+    depleted = (F.col("boilerplate") > max_boilerplate) | F.coalesce(F.col("_n_left") < min_words, F.lit(False))
+    return rows.withColumn("kept", ~F.col("base_failed") & ~depleted), given | {"text": F.coalesce("_left", text)}
+
+
+def judge_quality(docs: DataFrame, **rules) -> DataFrame:
     """The rows of ``docs`` without the boilerplate lines of their host, with measures and a verdict.
 
-    A document fails the base rules with fewer than ``min_words`` words, or when more than
-    ``max_repeated_pct`` percent of its words are in repeated five-word windows. It is also rejected when
-    the lines that it loses (see ``host_lines``) hold more than ``max_boilerplate`` of its words.
+    A document fails the base rules with fewer than ``min_words`` (10) words, or when more than
+    ``max_repeated_pct`` (20) percent of its words are in repeated five-word windows. Column ``host`` ("source")
+    tells which documents belong together; ``max_docs`` (10) and ``max_share`` (0.1) which of their lines are
+    boilerplate (see ``host_lines``). A document is also rejected when these lines hold more than
+    ``max_boilerplate`` (0.9) of its words, or leave fewer than ``min_words``.
 
     Null, empty and blank texts have no words and are rejected. A null host is a host like any other. Rows
     that repeat others are judged like them. All columns of ``docs`` pass through, ``text`` without the lines.
-    Adds the measures, which are those of the whole text, ``boilerplate`` (a share), ``base_failed`` and ``kept``.
+    Adds the measures, which are those of the whole text, ``boilerplate`` (a share), ``base_failed`` and ``kept``;
+    they replace columns of ``docs`` with the same names.
     """
-    same = (
-        docs["doc_id"].eqNullSafe(F.col("_of_doc_id"))
-        & docs[host].eqNullSafe(F.col("_of__host"))
-        & (F.xxhash64(F.coalesce(docs["text"], F.lit(""))) == F.col("_of_text_hash"))
-    )
-    rows = docs.join(host_lines(docs, host, max_docs, max_share), same, "left").select(*[docs[c] for c in docs.columns], "_taken")
-    stay = F.filter(F.split("text", "\n"), lambda line: ~F.array_contains("_taken", F.xxhash64(line_key(line))))
-    left = F.when(F.col("_taken").isNull(), F.col("text")).otherwise(F.array_join(stay, "\n"))
-    rows = rows.withColumns({"_words": words_of(F.col("text")), "_left": left})
-    measures = {name: m.cast("long").alias(name) for name, m in text_measures(F.col("text")).items()}
-    n_left = F.when(F.col("_taken").isNotNull(), F.size(words_of(F.col("_left"))))
-    rows = rows.select(*[F.col("_left").alias(c) if c == "text" else F.col(c) for c in docs.columns], *measures.values(), n_left.alias("_n_left"))
-    failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated_pct * F.col("n_words"))
-    rows = rows.withColumns({"boilerplate": F.coalesce(1 - F.col("_n_left") / F.col("n_words"), F.lit(0.0)), "base_failed": failed})
-    return rows.drop("_n_left").withColumn("kept", ~F.col("base_failed") & (F.col("boilerplate") <= max_boilerplate))
+    rows, given = _judged(docs, **rules)
+    return given_back(rows, given, [*MEASURES, "boilerplate", "base_failed", "kept"])
 
 
 def keep_good_documents(docs: DataFrame, **rules) -> DataFrame:
     """The rows that ``judge_quality`` keeps, with all columns of ``docs`` and ``text`` without boilerplate lines."""
-    return judge_quality(docs, **rules).where("kept").select(*docs.columns)
+    rows, given = _judged(docs, **rules)
+    return given_back(rows.where("kept"), given)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from collections.abc import Callable
@@ -20,10 +21,13 @@ SLICES = 1024
 def shared_folder(spark: SparkSession) -> str:
     """A new folder name under ``spark.checkpoint.dir``, which the driver and all executors share.
 
-    Only a session without that setting (a local one) gets a temporary folder of its own.
+    A local session without that setting gets a temporary folder of its own. On a cluster it is needed: the
+    driver would find a folder of its own empty, as executors write to theirs.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not re.fullmatch(r"local(\[.*\])?", spark.conf.get("spark.master", "local")):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="entree-")
         spark.conf.set("spark.checkpoint.dir", root)
     return f"{root.rstrip('/')}/entree-{uuid.uuid4().hex}"
@@ -44,6 +48,18 @@ def written(df: DataFrame, folder: str | None = None, partition_by: str | None =
     return spark.read.schema(schema).parquet(folder)
 
 
+def set_apart(docs: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
+    """``docs`` under column names that no operator uses for its own values, and its columns by their given names."""
+    names = [f"given_{i}" for i in range(len(docs.columns))]
+    return docs.toDF(*names), {column: F.col(name) for column, name in zip(docs.columns, names)}
+
+
+def given_back(rows: DataFrame, given: dict[str, Column], added: list[str] = ()) -> DataFrame:
+    """The columns of a table that was ``set_apart``, and then ``added``, which replace given ones of the same name."""
+    replaced = {name.lower() for name in added}
+    return rows.select(*[column.alias(name) for name, column in given.items() if name.lower() not in replaced], *added)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body`` of a value that is computed once, however often the body uses it."""
     return F.transform(F.array(value), body)[0]

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from entree.llm.license_scan import PHRASES, find_licenses
-from entree.llm.line_dedup import LineRuns, line_hashes, remove_shared_lines
+from entree.llm.line_dedup import LineRuns, keep_own_lines, line_hashes, remove_shared_lines
 from entree.llm.quality_rules import judge_quality, keep_good_documents
 from entree.llm.source_mix import mix_sources, mixed_documents, slots, taken_words
 
@@ -56,7 +56,6 @@ def test_shared_lines_stay_in_the_last_document_only(spark, docs):
     for i, text in enumerate(texts()):
         for line in (text or "").split("\n"):
             holders[key(line)].add(i)
-    docs = docs.drop("_surplus")
     got = by_id(remove_shared_lines(docs))
     assert sum(map(len, got.values())) == docs.count()
     for i, text in enumerate(texts()):
@@ -123,6 +122,29 @@ def test_boilerplate_is_a_share_of_the_host(spark, size):
             assert kept[i] == text.removeprefix(f"{menu}\n")
 
 
+def test_documents_with_few_words_left_are_rejected(spark):
+    menu, own = "home about contact imprint privacy terms help search", " ".join(WORDS[:12])
+    rows = [(i, f"{menu}\n{own} {i}", "shop") for i in range(20)] + [(20, f"{menu}\nfive words of its own", "shop")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    judged = {r["doc_id"]: r for r in judge_quality(docs).collect()}
+    assert [i for i, r in judged.items() if not r["kept"]] == [20]
+    assert not judged[20]["base_failed"] and judged[20]["text"] == "five words of its own" and judged[0]["text"] == rows[0][1]
+
+
+def test_columns_keep_their_values_whatever_their_names(spark):
+    names = ["n_words", "_taken", "_words", "kept", "n_lines", "_surplus", "_kept", "common", "host", "given_1"]
+    rows = [(i, f"{LONG}\n{' '.join(WORDS)} {i}", "s", *[f"{name} {i}" for name in names]) for i in range(12)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, " + ", ".join(f"{name} string" for name in names))
+    for operator in (keep_good_documents, keep_own_lines):
+        left = operator(docs)
+        assert left.columns == docs.columns
+        got = {r["doc_id"]: r for r in left.collect()}
+        assert {i: tuple(r[3:]) for i, r in got.items()} == {row[0]: row[3:] for row in rows}
+        assert sum(r["text"].startswith(LONG) for r in got.values()) == 1
+    assert {r["n_words"] for r in judge_quality(docs).collect()} == {len(f"{LONG} x".split()) + len(WORDS)}
+    assert {r["n_lines"] for r in remove_shared_lines(docs).collect()} == {2}
+
+
 def test_license_phrases(docs):
     got = by_id(find_licenses(docs))
     for i, text in enumerate(texts()):
@@ -222,7 +244,7 @@ def test_mixed_documents_never_join_distant_passages(spark):
 
 
 def test_empty_tables(docs):
-    empty = docs.limit(0).drop("_surplus")
+    empty = docs.limit(0)
     for operator in (remove_shared_lines, judge_quality, keep_good_documents, find_licenses, mix_sources, mixed_documents):
         assert operator(empty).count() == 0
 

@@ -121,6 +121,30 @@ def ancestors(node_id: str) -> Column:
     return F.expr(f"transform(sequence(0, length(bin({node_id})) - 1), k -> shiftright({node_id}, k))")
 
 
+def rules_of_leaves(nodes: DataFrame) -> DataFrame:
+    """Every leaf of a model node table with the conditions that lead to it, from the root down.
+
+    Returns ``model_id, node_id, depth, prediction, features_on_path, rule``. Repeated ``(model_id, node_id)`` rows
+    are copies. Each leaf joins its ancestors by their ids, so the table may hold any number of models.
+    """
+    nodes = nodes.select(*MODEL_NODE_COLUMNS).dropDuplicates(["model_id", "node_id"])
+    leaves = nodes.where("feature_idx IS NULL").select("model_id", F.col("node_id").alias("leaf"), "depth", "prediction")
+    # Each step leads from an ancestor to the next node on the path, which is even on the left side.
+    steps = leaves.withColumn("child", F.explode(ancestors("leaf"))).withColumn("node_id", F.shiftright("child", 1))
+    splits = nodes.where("feature_idx IS NOT NULL").select("model_id", "node_id", "feature_idx", "threshold")
+    side = F.when(F.col("child") % 2 == 0, "<=").otherwise(">")
+    condition = F.concat(F.lit("f"), F.col("feature_idx"), F.lit(" "), side, F.lit(" "), F.col("threshold"))
+    step = F.struct("node_id", "feature_idx", condition.alias("condition"))
+    # A root that is a leaf has no split above it; collect_list leaves out its null.
+    paths = steps.join(splits, ["model_id", "node_id"], "left").groupBy("model_id", "leaf", "depth", "prediction").agg(
+        F.sort_array(F.collect_list(F.when(F.col("feature_idx").isNotNull(), step))).alias("path")
+    )
+    return paths.select(
+        "model_id", F.col("leaf").alias("node_id"), "depth", "prediction",
+        F.col("path.feature_idx").alias("features_on_path"), F.array_join("path.condition", " AND ").alias("rule"),
+    )
+
+
 __all__ = [
     "load_models",
     "check_models",
@@ -129,5 +153,6 @@ __all__ = [
     "leaf_table",
     "node_table",
     "ancestors",
+    "rules_of_leaves",
     "node_depth",
 ]

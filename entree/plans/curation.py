@@ -106,6 +106,12 @@ def apply_diagnosis_updates(spark: SparkSession, base_dir: str, output: str | No
     return merged
 
 
+def unknown_sample_updates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Confirmed diagnoses of samples that were never loaded, to request the missing records."""
+    updates = read_table(spark, base_dir, "diagnosis_updates")
+    return unknown_updates(records(spark, base_dir), updates).select(*updates.columns)
+
+
 def label_history(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
     """Slowly changing history of each sample's confirmed diagnosis.
 
@@ -171,14 +177,15 @@ __all__ = [
     "merge_updates",
     "unknown_updates",
     "apply_diagnosis_updates",
+    "unknown_sample_updates",
     "label_history",
     "train_on_confirmed_labels",
 ]
 
 
 # ----------------------------------------------------------- reference SQL
-# DuckDB statement over the tables registered as views under their own
-# names; the tests compare the job above with it.
+# DuckDB statements over the tables registered as views under their own
+# names; the tests compare the jobs above with them.
 
 LABEL_HISTORY_SQL = """
 WITH u AS (SELECT DISTINCT ON (update_id) * FROM diagnosis_updates)
@@ -187,3 +194,8 @@ SELECT record_id, update_id, diagnosis, confirmed_at AS valid_from,
   lead(confirmed_at) OVER (PARTITION BY record_id ORDER BY confirmed_at, update_id) IS NULL AS is_current
 FROM u
 """
+
+UNKNOWN_SAMPLE_UPDATES_SQL = """
+SELECT DISTINCT ON (update_id) * FROM diagnosis_updates u
+WHERE NOT EXISTS (SELECT 1 FROM fna_records r WHERE r.record_id = u.record_id)
+"""

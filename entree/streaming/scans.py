@@ -45,7 +45,6 @@ SINKS = {
     "predictions": "event_id long, sample_id long, site_code string, event_time timestamp, node_id long, prediction int",
     "quarantine": "event_id long, site_code string, device_id string, ingest_time timestamp, reason string, n_elements int",
     "late": "event_id long, site_code string, event_time timestamp, ingest_time timestamp",
-    "windows": "site_code string, window_start timestamp, n_scans long, n_scored long, n_malignant long",
     "accuracy": "site_code string, n long, n_correct long",
 }
 OUTPUTS = tuple(SINKS)
@@ -124,7 +123,7 @@ def _process_batch(out_dir: str, tree: Tree | None, outputs: Sequence[str]):
             )
         if "late" in outputs:
             write_batch(batch.select("event_id", "site_code", "event_time", "ingest_time"), batch_id, f"{out_dir}/late")
-        if tree is not None and ({"predictions", "windows", "accuracy"} & set(outputs)):
+        if tree is not None and ({"predictions", "accuracy"} & set(outputs)):
             scored = score_scans(first, tree)
             good = scored.where("well_formed")
             if "predictions" in outputs:
@@ -133,14 +132,6 @@ def _process_batch(out_dir: str, tree: Tree | None, outputs: Sequence[str]):
                     batch_id,
                     f"{out_dir}/predictions",
                 )
-            if "windows" in outputs:
-                hour = F.window("event_time", "1 hour").getField("start")
-                windows = scored.groupBy("site_code", hour.alias("window_start")).agg(
-                    F.count(F.lit(1)).alias("n_scans"),
-                    F.count("prediction").alias("n_scored"),
-                    F.count_if(F.col("prediction") == 1).alias("n_malignant"),
-                )
-                write_batch(windows, batch_id, f"{out_dir}/windows")
             if "accuracy" in outputs:
                 labelled = good.where(F.col("diagnosis").isNotNull()).withColumn(
                     "label", encode_label_expr("diagnosis")
@@ -215,10 +206,6 @@ def late_view(spark: SparkSession, out_dir: str) -> DataFrame:
     )
 
 
-def windows_view(spark: SparkSession, out_dir: str) -> DataFrame:
-    return summed_view(_sink(spark, out_dir, "windows"), ["site_code", "window_start"], ["n_scans", "n_scored", "n_malignant"])
-
-
 def accuracy_view(spark: SparkSession, out_dir: str) -> DataFrame:
     sums = summed_view(_sink(spark, out_dir, "accuracy"), ["site_code"], ["n", "n_correct"])
     return sums.withColumn("accuracy", F.col("n_correct") / F.col("n"))
@@ -231,6 +218,5 @@ __all__ = [
     "predictions_view",
     "quarantine_view",
     "late_view",
-    "windows_view",
     "accuracy_view",
 ]

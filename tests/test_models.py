@@ -5,7 +5,7 @@ import os
 
 import pandas as pd
 
-from entree.operators.models import load_models, score_models
+from entree.operators.models import load_models, rules_of_leaves, score_models
 from entree.plans import stored_models
 from entree.plans.inputs import RECORD_FEATURES
 from entree.sources.records import FEATURE_NAMES
@@ -80,6 +80,27 @@ def test_node_stats_and_coverage_add_up(spark, data_dir):
         assert leaf_total == stats[(m, 1)].n
 
 
+def test_leaf_rules_name_every_step(spark, data_dir):
+    base = os.path.join(data_dir, "odd")
+    want = {}
+    for m, nodes in python_models(base).items():
+        for leaf, (feature, _, prediction) in nodes.items():
+            if feature is None:
+                path = [leaf >> k for k in range(leaf.bit_length() - 1, -1, -1)]
+                steps = [(nodes[a][0], "<=" if b == 2 * a else ">", nodes[a][1]) for a, b in zip(path, path[1:])]
+                want[m, leaf] = (len(path), prediction, steps)
+    rows = stored_models.leaf_rules(spark, base).collect()
+    parts = lambda rule: [c.split(" ") for c in rule.split(" AND ") if c]
+    got = {(r.model_id, r.node_id): (r.depth, r.prediction, [(int(f[1:]), op, float(t)) for f, op, t in parts(r.rule)]) for r in rows}
+    assert len(rows) == len(want) and got == want
+    assert all(r.features_on_path == [f for f, _, _ in want[r.model_id, r.node_id][2]] for r in rows)
+
+
+def test_rule_of_a_lone_root(spark):
+    nodes = spark.createDataFrame([("m", 1, 1, None, None, 1)], "model_id string, node_id long, depth int, feature_idx int, threshold double, prediction int")
+    assert [tuple(r) for r in rules_of_leaves(nodes).collect()] == [("m", 1, 1, 1, [], "")]
+
+
 def test_model_agreement_is_symmetric_complete(spark, data_dir):
     base = os.path.join(data_dir, "sf0.01")
     rows = stored_models.model_agreement(spark, base).collect()

@@ -6,6 +6,7 @@ from entree.operators.tree import Tree
 from entree.streaming import lines as line_stream
 from entree.streaming import scans as scan_stream
 from entree.streaming import updates as update_stream
+from entree.streaming import windows
 
 T0 = datetime(2026, 3, 1, 10, 0, 0)
 GOOD = [0.0] * 29 + [0.9]
@@ -42,8 +43,6 @@ def test_scan_stream_dedups_scores_and_restarts(spark, tmp_path):
     assert (late.n_events, late.n_late) == (4, 1)
     acc = scan_stream.accuracy_view(spark, out).first()
     assert (acc.n, acc.n_correct) == (3, 2)
-    windows = scan_stream.windows_view(spark, out).collect()
-    assert sum(r.n_scans for r in windows) == 4 and sum(r.n_scored for r in windows) == 3
 
 
 def test_late_and_repeated_scans_count_once(spark, tmp_path):
@@ -61,11 +60,36 @@ def test_late_and_repeated_scans_count_once(spark, tmp_path):
     assert first == {1: (T0, 2), 2: (T0 + timedelta(days=60), 1), 3: (T0 + timedelta(days=10), 1)}
     late = {r.day: (r.n_events, r.n_late, r.max_delay_seconds) for r in scan_stream.late_view(spark, out).collect()}
     assert late[T0.date()] == (1, 1, 7200) and sum(n for n, _, _ in late.values()) == 3
-    assert sum(r.n_scans for r in scan_stream.windows_view(spark, out).collect()) == 3
     # No scan was malformed, so that sink has no rows.
     assert scan_stream.quarantine_view(spark, out).collect() == []
 
 
+def test_each_hour_is_written_once_when_final(spark, tmp_path):
+    landing, out, ckpt = str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    hour, day = 60, 24 * 60
+
+    def run():
+        scan_stream.start_scan_stream(spark, f"{landing}/chunk-*", out, ckpt, outputs=()).awaitTermination()
+        windows.start_window_stream(spark, out, f"{out}/windows", f"{ckpt}-windows", TREE).awaitTermination()
+        rows = windows.final_windows(spark, f"{out}/windows").collect()
+        found = {(r.window_start - T0) // timedelta(minutes=hour): (r.n_scans, r.n_scored, r.n_malignant) for r in rows}
+        assert len(found) == len(rows)
+        return found
+
+    # Event 1 comes twice; event 3 is malformed.
+    land(spark, [scan(1, 0, GOOD), scan(1, 5, GOOD, delay_h=5 / 60), scan(2, 1, [0.0] * 30), scan(3, 2, [0.0] * 29)], f"{landing}/chunk-0")
+    assert run() == {}
+    # Two days later, event 4 of the first hour arrives, and event 1 once more.
+    land(spark, [scan(4, 2 * day, GOOD, delay_h=48), scan(1, 2 * day, GOOD, delay_h=48), scan(5, 2 * day, GOOD)], f"{landing}/chunk-1")
+    assert run() == {}
+    land(spark, [scan(6, 3 * day + 2 * hour, GOOD)], f"{landing}/chunk-2")
+    first = {0: (4, 3, 2)}
+    assert run() == first and run() == first
+    windows.end_scans(spark, out, T0 + timedelta(minutes=3 * day + 2 * hour))
+    every = first | {48: (1, 1, 1), 74: (1, 1, 1)}
+    assert run() == every and run() == every
+
+
 def test_update_stream_keeps_latest_confirmation(spark, tmp_path):
     landing, out, ckpt = str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "ckpt")
     rows1 = [(1, 10, "B", T0, "biopsy", None), (2, 10, "M", T0 + timedelta(days=2), "biopsy", None), (3, 11, "B", T0, "data_entry", None)]

@@ -1,16 +1,15 @@
 """Split counts for many trees that train on the same rows.
 
-A row is stored once, with bit sets that say which groups it trains and which of its values are above which
-threshold. Each node under study then has one bit, a row gets the set of its nodes by comparing bits, and equal
-``(feature, value, label)`` cells are merged by or-ing these sets. So a cell is shuffled once, however many trees
-its row trains.
+A row is stored once, with bit sets that say which groups it trains. Each node under study then has one bit, a row
+gets the set of its nodes by comparing its values with the thresholds on their paths, and equal ``(feature, value,
+label)`` cells are merged by or-ing these sets. So a cell is shuffled once, however many trees its row trains.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Bits used in each long, and so the nodes counted by one job.
@@ -32,11 +31,17 @@ class Cuts:
         self.positions = [[cuts.index(repr(float(t))) for cuts, t in zip(self.by_feature, own)] for own in thresholds]
         self.depth = max(map(len, self.by_feature), default=0)
 
-    def row_bits(self) -> list:
-        """Columns ``__above<i>_<w>``: bit ``f`` of the words of ``i`` is set when feature ``f`` is above its ``i``-th threshold."""
+    def row_bits(self, nodes: Sequence[tuple] | None = None) -> list:
+        """Columns ``__above<i>_<w>``: bit ``f`` of the words of ``i`` is set when feature ``f`` is above its ``i``-th threshold.
+
+        With ``nodes``, only the bits that the paths of these ``(group, path)`` need.
+        """
+        needed = None if nodes is None else {(f, self.positions[group][f]) for group, path in nodes for f, _ in path}
         words: dict[str, list[str]] = {}
         for f, cuts in enumerate(self.by_feature):
             for i, cut in enumerate(cuts):
+                if needed is not None and (f, i) not in needed:
+                    continue
                 above = f"CASE WHEN get(__x, {f}) > CAST('{cut}' AS DOUBLE) THEN {1 << f % WORD_BITS}L ELSE 0L END"
                 words.setdefault(f"__above{i}_{f // WORD_BITS}", []).append(above)
         return [F.expr(" | ".join(bits)).alias(name) for name, bits in words.items()]
@@ -60,11 +65,11 @@ class Cuts:
         return " AND ".join(f"({word} & {mask}L) = {wanted}L" for word, (mask, wanted) in tests.items())
 
 
-def group_bits(groups: str, keys: Sequence) -> list:
-    """Columns ``__trains<w>``: bit ``g`` is set when the array column ``groups`` holds ``keys[g]``."""
+def group_bits(members: Sequence[Column]) -> list:
+    """Columns ``__trains<w>``: bit ``g`` is set when the ``g``-th condition holds."""
     words = []
-    for start in range(0, len(keys), WORD_BITS):
-        bits = [F.when(F.array_contains(groups, F.lit(k)), F.lit(1 << i)).otherwise(F.lit(0)).cast("long") for i, k in enumerate(keys[start : start + WORD_BITS])]
+    for start in range(0, len(members), WORD_BITS):
+        bits = [F.when(member, F.lit(1 << i)).otherwise(F.lit(0)).cast("long") for i, member in enumerate(members[start : start + WORD_BITS])]
         word = bits[0]
         for bit in bits[1:]:
             word = word.bitwiseOR(bit)
@@ -72,6 +77,11 @@ def group_bits(groups: str, keys: Sequence) -> list:
     return words
 
 
+def groups_of_row(n_groups: int) -> Column:
+    """The numbers of the groups that a row trains, as an array with nulls for the others."""
+    return F.array(*[F.expr(f"CASE WHEN __trains{g // WORD_BITS} & {1 << g % WORD_BITS}L != 0 THEN {g} END") for g in range(n_groups)])
+
+
 def node_statistics(rows: DataFrame, cuts: Cuts, nodes: Sequence[tuple], counting: str) -> dict[tuple, dict[int, tuple]]:
     """Per ``(group, path)`` in ``nodes`` and feature: the four side counts, then the node's positive and negative rows.
 
@@ -82,10 +92,12 @@ def node_statistics(rows: DataFrame, cuts: Cuts, nodes: Sequence[tuple], countin
     for start in range(0, len(nodes), WORD_BITS):
         batch = nodes[start : start + WORD_BITS]
         own = " | ".join(f"CASE WHEN {cuts.on_path(*node)} THEN {1 << b}L ELSE 0L END" for b, node in enumerate(batch))
-        marked = rows.select("label", "__x", F.expr(own).alias("nodes")).where("nodes != 0")
+        words = sorted({f"__trains{group // WORD_BITS}" for group, _ in batch})
+        marked = rows.select("label", "__x", *words, *cuts.row_bits(batch)).select("label", "__x", F.expr(own).alias("nodes"))
         sums = [F.expr(f"sum(shiftright(nodes, {b}) & 1L)").alias(f"n{b}") for b in range(len(batch))]
         totals = {r["label"]: r for r in marked.groupBy("label").agg(*sums).collect()}
-        cells = marked.select("label", "nodes", F.posexplode("__x").alias("feature_idx", "value"))
+        # Rows outside the nodes have no cells. A filter would make Spark work out the nodes of each row twice.
+        cells = marked.select("label", "nodes", F.posexplode(F.expr("CASE WHEN nodes != 0 THEN __x END")).alias("feature_idx", "value"))
         if counting == "distinct":
             cells = cells.groupBy("feature_idx", "value", "label").agg(F.bit_or("nodes").alias("nodes"))
         sides = cells.groupBy("feature_idx", "label", F.expr(cuts.n_below()).alias("below")).agg(*sums).where("below is not null").collect()

@@ -226,7 +226,7 @@ def _seed_bucket(seed: Column) -> Column:
 def split_seed_sweep(spark: SparkSession, base_dir: str, seeds: Sequence[int] = tuple(range(1, 11))) -> DataFrame:
     """Holdout accuracy of the default tree for each split seed, all seeds trained together.
 
-    Each valid row carries the list of seeds whose training set it belongs
+    Each valid row carries a bit for each seed whose training set it belongs
     to; the trees of all seeds grow in the same Spark jobs, each with its
     own thresholds, and rows are stored once, not once per seed.
     """
@@ -235,22 +235,20 @@ def split_seed_sweep(spark: SparkSession, base_dir: str, seeds: Sequence[int] =
     tagged = valid.select(
         "label",
         *RECORD_FEATURES.columns,
-        F.filter(seed_arr, lambda s: _seed_bucket(s) < F.lit(TRAIN_BUCKETS)).alias("train_seeds"),
         F.filter(seed_arr, lambda s: _seed_bucket(s) >= F.lit(TRAIN_BUCKETS)).alias("test_seeds"),
     )
-    ts = prepare_overlapping_training(tagged, RECORD_FEATURES, "train_seeds", group="seed")
+    ts = prepare_overlapping_training(valid, RECORD_FEATURES, {s: split_bucket("record_id", s) < TRAIN_BUCKETS for s in seeds}, group="seed")
     try:
         trees = train(ts)
     finally:
         ts.release()
     test = tagged.select("label", *RECORD_FEATURES.columns, F.explode("test_seeds").alias("seed"))
     scored = predict_grouped(test, trees, ["seed"], RECORD_FEATURES)
-    counts = tagged.select(F.explode("train_seeds").alias("seed")).groupBy("seed").agg(F.count(F.lit(1)).alias("n_train"))
     acc = scored.groupBy("seed").agg(*accuracy_columns())
-    all_seeds = spark.createDataFrame([(s,) for s in seeds], "seed int")
-    return all_seeds.join(counts, "seed", "left").join(acc, "seed", "left").select(
+    all_seeds = spark.createDataFrame([(s, ts.sizes.get((s,), 0)) for s in seeds], "seed int, n_train long")
+    return all_seeds.join(acc, "seed", "left").select(
         F.col("seed").cast("int"),
-        F.coalesce("n_train", F.lit(0)).cast("long").alias("n_train"),
+        "n_train",
         F.coalesce("n", F.lit(0)).cast("long").alias("n_test"),
         F.coalesce("n_correct", F.lit(0)).cast("long").alias("n_correct"),
         "accuracy",
@@ -265,9 +263,8 @@ def kfold_accuracy(spark: SparkSession, base_dir: str, folds: int = 10, seed: in
     stored once rather than k - 1 times.
     """
     valid = valid_labelled_records(spark, base_dir).withColumn("fold", (split_bucket("record_id", seed) % folds).cast("int"))
-    others = F.filter(F.sequence(F.lit(0), F.lit(folds - 1)), lambda k: k != F.col("fold"))
-    rows = valid.select("label", "fold", *RECORD_FEATURES.columns, others.alias("train_for"))
-    ts = prepare_overlapping_training(rows, RECORD_FEATURES, "train_for", group="held_out")
+    rows = valid.select("label", "fold", *RECORD_FEATURES.columns)
+    ts = prepare_overlapping_training(rows, RECORD_FEATURES, {k: F.col("fold") != k for k in range(folds)}, group="held_out")
     try:
         trees = train(ts)
     finally:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 from entree.operators import tree
 from entree.operators.shared_rows import Cuts, node_statistics
 
@@ -50,3 +52,11 @@ def test_depths_share_the_counts_of_their_nodes(spark, monkeypatch):
     ts.release()
     assert n <= 5  # 7 when each depth starts anew
     assert [t.rows() for t in shared] == [tree.fit_tree(df, "x", max_depth=d, n_features=6).rows() for d in (1, 2, 3)]
+
+
+def test_shared_rows_are_stored_with_one_bit_a_group(spark):
+    df = spark.createDataFrame([(i % 2, [float(i), float(i % 3)], i) for i in range(30)], "label int, x array<double>, id int")
+    ts = tree.prepare_overlapping_training(df, "x", {g: F.col("id") % 4 != g for g in range(5)}, n_features=2)
+    assert ts.obs.columns == ["label", "__x", "__trains0"]
+    assert ts.sizes == {(0,): 22, (1,): 22, (2,): 23, (3,): 23, (4,): 30}
+    ts.release()

@@ -15,6 +15,8 @@ from entree.plans.inputs import RECORD_FEATURES, records
 from entree.sources.records import read_table
 
 VALUES = Features(array="features", size=RECORD_FEATURES.size)
+# Largest table of reloaded or updated samples sent to every executor. With more of them, the rows are shuffled by sample.
+MAX_BROADCAST_SAMPLES = 1000000
 
 
 def diagnosis_history(updates: DataFrame) -> DataFrame:
@@ -40,30 +42,40 @@ def backtest(rows: DataFrame, updates: DataFrame, **options) -> DataFrame:
 
     A quarter's tree trains on all usable rows loaded before it, labelled by the updates confirmed before it. It is
     tested on the rows taken in the quarter whose sample had not been loaded before, with their final labels. Each
-    row is stored once or twice (once per class it ever had) with the list of quarters it trains, never once per
-    quarter, and all trees grow in the same jobs. ``options`` are those of :func:`entree.operators.tree.train`.
+    row is stored once, with its class as known before each quarter, and all trees grow in the same jobs. ``options``
+    are those of :func:`entree.operators.tree.train`.
     """
     spark = rows.sparkSession
-    first_seen = rows.groupBy("record_id").agg(F.min("loaded_at").alias("first_loaded"))
-    samples = first_seen.join(diagnosis_history(updates), "record_id", "left")
-    usable = rows.where(all_finite(RECORD_FEATURES.values())).join(samples, "record_id").select(
-        "diagnosis", "history", RECORD_FEATURES.as_array().alias("features"),
-        quarter_start("taken_at").alias("taken"), quarter_start("loaded_at").alias("loaded"), quarter_start("first_loaded").alias("first_loaded"),
+    taken = rows.select(quarter_start("taken_at").alias("taken")).where("taken is not null").distinct().collect()
+    known = {q: f"known{i}" for i, q in enumerate(sorted(r["taken"] for r in taken))}
+    # Most samples were loaded once and never updated. Only the others are joined, so that the rows can stay where they are.
+    seen = rows.groupBy("record_id").agg(F.min("loaded_at").alias("first_loaded"), F.count(F.lit(1)).alias("n"))
+    changed = seen.join(diagnosis_history(updates), "record_id", "left").where("n > 1 or history is not null").drop("n")
+    changed = changed.persist(StorageLevel.MEMORY_AND_DISK)
+    samples = F.broadcast(changed) if changed.count() <= MAX_BROADCAST_SAMPLES else changed
+    joined = rows.where(all_finite(RECORD_FEATURES.values()) & F.col("record_id").isNotNull()).join(samples, "record_id", "left")
+    is_new = quarter_start(F.coalesce("first_loaded", "loaded_at")) >= quarter_start("taken_at")
+    usable = joined.select(
+        RECORD_FEATURES.as_array().alias("features"), F.when(is_new, quarter_start("taken_at")).alias("taken"), known_label().alias("label"),
+        *[F.when(quarter_start("loaded_at") < F.lit(q), known_label(F.lit(q))).alias(name) for q, name in known.items()],
     )
     usable = usable.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        test = usable.where("first_loaded >= taken").select("taken", "features", known_label().alias("label")).where("label is not null")
+        test = usable.where("taken is not null and label is not null").select("taken", "features", "label")
         quarters = {r["taken"]: r["count"] for r in test.groupBy("taken").count().collect()}
         if not quarters:
             return spark.createDataFrame([], "quarter date, n_train bigint, n_test bigint, n_correct bigint, accuracy double")
-        labels = F.transform(F.array(*map(F.lit, sorted(quarters))), lambda q: F.struct(q.alias("quarter"), F.when(F.col("loaded") < q, known_label(q)).alias("label")))
-        trains = lambda label: F.transform(F.filter("labels", lambda x: x["label"] == label), lambda x: x["quarter"])
-        by_class = F.inline(F.array(*[F.struct(F.lit(c).alias("label"), trains(c).alias("quarters")) for c in (0, 1)]))
-        training = usable.withColumn("labels", labels).select("features", by_class).where(F.size("quarters") > 0)
-        n_train = {r["quarter"]: r["count"] for r in training.select(F.explode("quarters").alias("quarter")).groupBy("quarter").count().collect()}
+        own = [known[q] for q in sorted(quarters)]
+        n_train: dict = {}
         correct: dict = {}
-        if n_train:
-            ts = prepare_overlapping_training(training, VALUES, "quarters", group="taken")
+        if not usable.where(F.coalesce(*own).isNotNull()).isEmpty():
+            # A row whose class was corrected trains some quarters as 0 and some as 1.
+            lowest, highest = F.array_min(F.array(*own)), F.array_max(F.array(*own))
+            classes = F.when(lowest < highest, F.array(lowest, highest)).otherwise(F.array(lowest))
+            training = usable.select("features", *own, F.explode(classes).alias("class"))
+            trains = {q: F.col(known[q]) == F.col("class") for q in sorted(quarters)}
+            ts = prepare_overlapping_training(training, VALUES, trains, group="taken", label="class", stored=True)
+            n_train = {q: n for (q,), n in ts.sizes.items()}
             try:
                 trees = train(ts, **options)
             finally:
@@ -73,6 +85,7 @@ def backtest(rows: DataFrame, updates: DataFrame, **options) -> DataFrame:
             correct = {r["taken"]: r["n"] for r in hits.collect()}
     finally:
         usable.unpersist()
+        changed.unpersist()
     result = [(q, n_train.get(q, 0), n, correct.get(q), correct[q] / n if q in correct else None) for q, n in sorted(quarters.items())]
     return spark.createDataFrame(result, "quarter date, n_train bigint, n_test bigint, n_correct bigint, accuracy double")
 

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import random
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
 from entree.operators import tree
 from entree.operators.shared_rows import Cuts, node_statistics
+from entree.plans import backtest
+from entree.sources.records import FEATURE_NAMES
 
 
 def _rows(n: int, n_groups: int) -> list[tuple]:
@@ -60,3 +63,14 @@ def test_shared_rows_are_stored_with_one_bit_a_group(spark):
     assert ts.obs.columns == ["label", "__x", "__trains0"]
     assert ts.sizes == {(0,): 22, (1,): 22, (2,): 23, (3,): 23, (4,): 30}
     ts.release()
+
+
+def test_a_backtest_is_the_same_with_many_changed_samples(spark, monkeypatch):
+    r = random.Random(3)
+    day = lambda n: datetime(2024, 1 + n // 28, 1 + n % 28)
+    rows = [(i % 50, day(i * 4 % 330), day(i * 4 % 330 + 1), r.choice("MB"), *[float(r.randint(0, 9)) for _ in FEATURE_NAMES]) for i in range(80)]
+    records = spark.createDataFrame(rows, "record_id long, taken_at timestamp, loaded_at timestamp, diagnosis string, " + ", ".join(f"{f} double" for f in FEATURE_NAMES))
+    updates = spark.createDataFrame([(i, i * 3, r.choice("MB"), day(i * 20)) for i in range(15)], "update_id long, record_id long, diagnosis string, confirmed_at timestamp")
+    few = backtest.backtest(records, updates).collect()
+    monkeypatch.setattr(backtest, "MAX_BROADCAST_SAMPLES", 0)
+    assert len(few) > 2 and backtest.backtest(records, updates).collect() == few

@@ -25,17 +25,19 @@ def fit_forest(
     """Trees 1 to ``n_trees``, each as :func:`entree.operators.tree.fit_tree` on its own rows and features.
 
     Tree ``t`` takes the rows whose ``key`` has a bucket (of 10,000) below ``row_share`` under seed ``t``, and the
-    features below ``feature_share``. Rows are stored once with the list of their trees. A tree that gets no rows or
+    features below ``feature_share``. Rows are stored once with a bit for each of their trees. A tree that gets no rows or
     no features is left out.
     """
     feats = resolve_features(df, features)
     usable = {t: tree_features(t, feats.size, feature_share) for t in range(1, n_trees + 1)}
     numbers = [t for t, own in usable.items() if own]
-    own_trees = F.filter(F.array(*map(F.lit, numbers)), lambda t: split_bucket(key, t) < row_share)
-    rows = df.select(F.col(label).alias("label"), *feats.source_columns(), own_trees.alias("__trees"))
-    if not numbers or rows.where(F.size("__trees") > 0).isEmpty():
+    if not numbers:
+        return {}
+    own_rows = {t: split_bucket(key, t) < row_share for t in numbers}
+    try:
+        ts = prepare_overlapping_training(df, feats, own_rows, group="tree", label=label)
+    except ValueError:  # no tree has rows
         return {}
-    ts = prepare_overlapping_training(rows, feats, "__trees", group="tree")
     try:
         trees = train(ts, usable={(t,): own for t, own in usable.items()}, **options)
     finally:

@@ -7,7 +7,7 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from entree.operators import tree
+from entree.operators import forest, tree
 from entree.operators.shared_rows import Cuts, node_statistics
 from entree.plans import backtest
 from entree.sources.records import FEATURE_NAMES
@@ -65,6 +65,22 @@ def test_shared_rows_are_stored_with_one_bit_a_group(spark):
     ts.release()
 
 
+def test_a_forest_draws_the_rows_of_each_tree_once(spark, monkeypatch, capsys):
+    plans = []
+
+    def prepare(*args, **options):
+        ts = tree.prepare_overlapping_training(*args, **options)
+        capsys.readouterr()
+        ts.obs.explain()
+        plans.append(capsys.readouterr().out)
+        return ts
+
+    monkeypatch.setattr(forest, "prepare_overlapping_training", prepare)
+    df = spark.range(100).selectExpr("id", "CAST(id % 2 AS INT) AS label", "CAST(id AS DOUBLE) AS a", "CAST(id % 7 AS DOUBLE) AS b")
+    assert set(forest.fit_forest(df, "id", ["a", "b"], n_trees=3, feature_share=10000, max_depth=1)) == {1, 2, 3}
+    assert "md5(" in plans[0] and not any("Filter" in line and "md5(" in line for line in plans[0].splitlines())
+
+
 def test_a_backtest_is_the_same_with_many_changed_samples(spark, monkeypatch):
     r = random.Random(3)
     day = lambda n: datetime(2024, 1 + n // 28, 1 + n % 28)

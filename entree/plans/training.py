@@ -29,6 +29,7 @@ from entree.operators.tree import (
     predict_grouped,
     prepare_training,
     train,
+    train_depths,
     tree_frame,
 )
 from entree.plans.inputs import (
@@ -195,13 +196,13 @@ def depth_sweep(spark: SparkSession, base_dir: str, depths: Sequence[int] = (1,
     """Holdout accuracy for each maximum depth.
 
     The training projection and thresholds are computed and persisted once
-    and shared by all depths; the scores of all trees come from one
+    and shared by all depths, which grow in the same passes; the scores of all trees come from one
     projection and one aggregate over the test rows.
     """
     train_rows, test_rows = split_records(spark, base_dir)
-    ts = prepare_training(train_rows, RECORD_FEATURES)
+    ts = prepare_overlapping_training(train_rows, RECORD_FEATURES, {0: F.lit(True)})
     try:
-        trees = {(d,): train(ts, max_depth=d)[()] for d in depths}
+        trees = {(d,): own[(0,)] for d, own in train_depths(ts, depths).items()}
     finally:
         ts.release()
     depth_arr = F.array(*[F.lit(d) for d in depths])

@@ -65,6 +65,21 @@ def test_shared_rows_are_stored_with_one_bit_a_group(spark):
     ts.release()
 
 
+def test_depths_grow_in_the_same_passes(spark, monkeypatch):
+    passes = []
+    monkeypatch.setattr(tree, "node_statistics", lambda *a, real=node_statistics: passes.append(a) or real(*a))
+    df = spark.createDataFrame([(y, x) for y, x, _ in _rows(80, 1)], "label int, x array<double>")
+    ts = tree.prepare_overlapping_training(df, "x", {0: F.lit(True)}, n_features=6)
+    together = tree.train_depths(ts, (1, 2, 3))
+    n = len(passes)
+    ts.known.clear()
+    alone = tree.train(ts, 3)
+    assert n <= len(passes) - n + 1
+    assert together[3] == alone
+    ts.release()
+    assert [together[d][(0,)].rows() for d in (1, 2)] == [tree.fit_tree(df, "x", max_depth=d, n_features=6).rows() for d in (1, 2)]
+
+
 def test_a_forest_draws_the_rows_of_each_tree_once(spark, monkeypatch, capsys):
     plans = []
 

@@ -146,10 +146,19 @@ def write_model_table(table: DataFrame, output: str) -> None:
 
 
 def surrogate_splits(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every record row through the default tree, with stand-ins for missing values: ``record_id, loaded_at, node_id, prediction, n_substituted``."""
+    """Every record row through the default tree, with stand-ins for missing values: ``record_id, loaded_at, node_id, prediction, n_substituted``.
+
+    The stand-ins are ranked on the training rows that are stored for the tree, so the records are read once to train
+    and once to score.
+    """
     train_rows, _ = split_records(spark, base_dir)
-    tree = fit_tree(train_rows, RECORD_FEATURES)
-    scored = predict_with_surrogates(records(spark, base_dir), tree, rank_surrogates(train_rows, tree, RECORD_FEATURES), RECORD_FEATURES)
+    ts = prepare_training(train_rows, RECORD_FEATURES)
+    try:
+        tree = fit_tree(ts, RECORD_FEATURES)
+        surrogates = rank_surrogates(ts.obs, tree, ts.stored_features())
+    finally:
+        ts.release()
+    scored = predict_with_surrogates(records(spark, base_dir), tree, surrogates, RECORD_FEATURES)
     return scored.select("record_id", "loaded_at", "node_id", "prediction", "n_substituted")
 
 

@@ -11,7 +11,8 @@ from brute_force_tree import entropy, fit
 from test_better_trees import features_of, split, stored_rows
 
 from entree.operators.importance import accuracy_intervals, permutation_importance
-from entree.operators.tree import Tree
+from entree.operators.surrogates import rank_surrogates
+from entree.operators.tree import Tree, fit_tree, prepare_training
 from entree.plans import statistics, stored_models, training
 
 
@@ -49,6 +50,33 @@ def test_surrogates_decide_where_values_are_missing(spark, folder):
     assert any(r["n_substituted"] for r in got)
 
 
+def test_stand_ins_are_ranked_on_the_rows_stored_for_the_tree(spark, folder, monkeypatch):
+    plans = []
+
+    def ranked(df, *args):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return rank_surrogates(df, *args)
+
+    monkeypatch.setattr(training, "rank_surrogates", ranked)
+    training.surrogate_splits(spark, folder)
+    assert len(plans) == 1 and "InMemoryTableScan" in plans[0]
+
+
+def test_stored_rows_give_the_same_tree_and_stand_ins(spark):
+    rows = [(float(i % 5), -0.0 if i % 2 else 0.0, float(i * i % 7), 1.5, int(i % 5 > 2)) for i in range(60)]
+    df = spark.createDataFrame(rows + rows[:20], "a double, b double, c double, same double, label int")
+    features = ["a", "b", "c", "same"]
+    ts = prepare_training(df, features)
+    try:
+        tree = fit_tree(ts, features)
+        assert (tree.rows(), tree.thresholds) == ((alone := fit_tree(df, features)).rows(), alone.thresholds)
+        assert rank_surrogates(ts.obs, tree, ts.stored_features()) == rank_surrogates(df, tree, features)
+    finally:
+        ts.release()
+    with pytest.raises(ValueError, match="empty training input"):
+        prepare_training(df.where("false"), features)
+
+
 def test_importance_is_that_of_every_row_taking_every_value(spark):
     tree = Tree.from_rows([(1, 1, 0, 0.5, 0.0, None), (2, 2, 1, 3.0, 0.0, None), (3, 2, 0, 2.0, 0.0, None), (4, 3, None, None, None, 0), (5, 3, None, None, None, 1), (6, 3, None, None, None, 1), (7, 3, None, None, None, 0)])
     rows = [(i % 7 / 2, float(i * i % 5), float(i), int((i % 7 > 1) != (i % 9 == 0))) for i in range(400)]

per_site_best_split: shuffle narrower rows to count the sides of splits

Symptom: the query shuffled 378 MB for 0.05 GB of records.
Evidence: each measurement was dealt out in a struct of its own with its side (110 MB), and a value seen in both classes was shuffled once for each class (192 MB); building the structs took 22 CPU seconds.
Fix: values and sides are dealt out as two flat arrays, and each distinct value is shuffled as one row with its counts of both classes. All root split statistics use the same code.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 679 -> 557 s, shuffle 4.08 -> 2.90 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.89 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 118 -> 101 MB; at 6 GB of input CPU 3038 -> 2238 s, shuffle 21.55 -> 14.21 GB, spill 0.00 -> 0.00 GB, read 5.33 -> 5.33 GB, longest task 40 -> 20 s, peak JVM execution memory of a task 403 -> 369 MB; with hot keys, at 1 GB of input CPU 668 -> 788 s, shuffle 4.08 -> 2.90 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.89 GB, longest task 22 -> 17 s, peak JVM execution memory of a task 118 -> 101 MB.

@@ -11,9 +11,9 @@ class. Two counting modes are supported:
 Scale notes. Thresholds and row counts are computed with one wide
 aggregate (``min``/``max``/``sum`` over the feature columns), so the data is
 never exploded for them. Distinct counting needs the long form: rows are
-exploded to ``(feature, value, label)``, de-duplicated with a partial
-(map-side) hash aggregate, which also absorbs hot values, and then counted
-per feature in a second, tiny aggregate.
+exploded to ``(feature, value, label)``, merged to one row per value with
+its rows of each class by a partial (map-side) hash aggregate, which also
+absorbs hot values, and then counted per feature in a second, tiny aggregate.
 """
 
 from __future__ import annotations
@@ -93,9 +93,10 @@ def with_observations(
     n_features: int | None = None,
     keep: Sequence[str] = (),
 ) -> DataFrame:
-    """Project to ``*by, *keep, label, obs`` where ``obs[f] = struct(value, right)``.
+    """Project to ``*by, *keep, label, obs_values, obs_rights``, two arrays by feature.
 
-    ``right`` is true when the value is above the feature's threshold.
+    ``obs_rights[f]`` is true when the value is above the feature's threshold.
+    Two flat arrays take a third of the room of one array of structs.
     ``thresholds`` is a list (same for every row), the name of an
     ``array<double>`` column of ``df``, or a per-group table from
     :func:`threshold_table`, joined on ``by``.
@@ -112,16 +113,25 @@ def with_observations(
             raise ValueError(f"expected {feats.size} thresholds, got {len(thresholds)}")
         rows = df
         thr = [F.lit(float(t)) for t in thresholds]
-    obs = F.array(
-        *[F.struct(v.alias("value"), (v > t).alias("right")) for v, t in zip(feats.values(), thr)]
+    rights = F.array(*[v > t for v, t in zip(feats.values(), thr)])
+    return rows.select(
+        *by, *keep, F.col(label).cast("int").alias("label"), feats.as_array().alias("obs_values"), rights.alias("obs_rights")
+    )
+
+
+def _value_counts(obs_rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Rows of each class per distinct value: ``*by, feature_idx, right, value, pos, neg``."""
+    exploded = obs_rows.select(*by, "label", "obs_rights", F.posexplode("obs_values").alias("feature_idx", "value"))
+    sided = exploded.select(*by, "label", "feature_idx", F.get("obs_rights", F.col("feature_idx")).alias("right"), "value")
+    return sided.groupBy(*by, "feature_idx", "right", "value").agg(
+        F.count_if(F.col("label") == 1).alias("pos"), F.count_if(F.col("label") == 0).alias("neg")
     )
-    return rows.select(*by, *keep, F.col(label).cast("int").alias("label"), obs.alias("obs"))
 
 
 def side_statistics(obs_rows: DataFrame, n_features: int, by: Sequence[str] = (), counting: str = "distinct") -> DataFrame:
     """Per group and feature: the four side counts and the parent's row counts.
 
-    Input: ``*by, label, obs`` as built by :func:`with_observations`.
+    Input: the rows built by :func:`with_observations`.
     Output: ``*by, feature_idx, left_pos, left_neg, right_pos, right_neg,
     parent_pos, parent_neg``; ``counting`` chooses what the four counts count.
     """
@@ -129,7 +139,7 @@ def side_statistics(obs_rows: DataFrame, n_features: int, by: Sequence[str] = ()
     by = list(by)
     if counting == "rows":
         # No explode: one wide aggregate per (group, label), then a small unpivot.
-        rights = [F.sum(F.get(F.col("obs"), i).getField("right").cast("long")).alias(f"__r{i}") for i in range(n_features)]
+        rights = [F.sum(F.get(F.col("obs_rights"), i).cast("long")).alias(f"__r{i}") for i in range(n_features)]
         per_label = obs_rows.groupBy(*by, "label").agg(F.count(F.lit(1)).alias("__n"), *rights)
         long = per_label.select(
             *by,
@@ -150,21 +160,14 @@ def side_statistics(obs_rows: DataFrame, n_features: int, by: Sequence[str] = ()
             "parent_neg", F.col("left_neg") + F.col("right_neg")
         )
     else:
-        exploded = obs_rows.select(*by, "label", F.posexplode("obs").alias("feature_idx", "o")).select(
-            *by, "label", "feature_idx", F.col("o.value").alias("value"), F.col("o.right").alias("right")
-        )
-        pairs = exploded.groupBy(*by, "feature_idx", "right", "label", "value").agg(F.count(F.lit(1)).alias("n"))
-        lp = ~F.col("right") & (F.col("label") == 1)
-        ln = ~F.col("right") & (F.col("label") == 0)
-        rp = F.col("right") & (F.col("label") == 1)
-        rn = F.col("right") & (F.col("label") == 0)
-        out = pairs.groupBy(*by, "feature_idx").agg(
-            F.count_if(lp).alias("left_pos"),
-            F.count_if(ln).alias("left_neg"),
-            F.count_if(rp).alias("right_pos"),
-            F.count_if(rn).alias("right_neg"),
-            F.sum(F.when(F.col("label") == 1, F.col("n")).otherwise(0)).alias("parent_pos"),
-            F.sum(F.when(F.col("label") == 0, F.col("n")).otherwise(0)).alias("parent_neg"),
+        right, pos, neg = F.col("right"), F.col("pos") > 0, F.col("neg") > 0
+        out = _value_counts(obs_rows, by).groupBy(*by, "feature_idx").agg(
+            F.count_if(~right & pos).alias("left_pos"),
+            F.count_if(~right & neg).alias("left_neg"),
+            F.count_if(right & pos).alias("right_pos"),
+            F.count_if(right & neg).alias("right_neg"),
+            F.sum("pos").alias("parent_pos"),
+            F.sum("neg").alias("parent_neg"),
         )
     return out.select(
         *by,
@@ -182,19 +185,11 @@ def side_statistics_both(obs_rows: DataFrame, by: Sequence[str] = ()) -> DataFra
     right_neg, parent_pos, parent_neg``.
     """
     by = list(by)
-    exploded = obs_rows.select(*by, "label", F.posexplode("obs").alias("feature_idx", "o")).select(
-        *by, "label", "feature_idx", F.col("o.value").alias("value"), F.col("o.right").alias("right")
-    )
-    pairs = exploded.groupBy(*by, "feature_idx", "right", "label", "value").agg(F.count(F.lit(1)).alias("n"))
-    cells = {
-        "left_pos": ~F.col("right") & (F.col("label") == 1),
-        "left_neg": ~F.col("right") & (F.col("label") == 0),
-        "right_pos": F.col("right") & (F.col("label") == 1),
-        "right_neg": F.col("right") & (F.col("label") == 0),
-    }
-    aggs = [F.count_if(c).alias(f"d_{k}") for k, c in cells.items()]
-    aggs += [F.sum(F.when(c, F.col("n")).otherwise(0)).alias(f"r_{k}") for k, c in cells.items()]
-    wide = pairs.groupBy(*by, "feature_idx").agg(*aggs)
+    right = F.col("right")
+    cells = {"left_pos": (~right, "pos"), "left_neg": (~right, "neg"), "right_pos": (right, "pos"), "right_neg": (right, "neg")}
+    aggs = [F.count_if(side & (F.col(n) > 0)).alias(f"d_{k}") for k, (side, n) in cells.items()]
+    aggs += [F.sum(F.when(side, F.col(n)).otherwise(0)).alias(f"r_{k}") for k, (side, n) in cells.items()]
+    wide = _value_counts(obs_rows, by).groupBy(*by, "feature_idx").agg(*aggs)
     modes = F.array(
         F.struct(F.lit("distinct").alias("counting"), *[F.col(f"d_{k}").alias(k) for k in cells]),
         F.struct(F.lit("rows").alias("counting"), *[F.col(f"r_{k}").alias(k) for k in cells]),

@@ -1,6 +1,7 @@
 """Physical plans: no Python evaluation, no multi-distinct expansion, pruned and pushed-down scans."""
 
 import os
+import re
 
 from pyspark.sql import functions as F
 
@@ -22,6 +23,15 @@ def test_split_counts_plan_has_no_expand_or_python(spark, data_dir):
     assert "Python" not in plan and "ArrowEval" not in plan
 
 
+def test_split_counts_shuffle_one_narrow_row_per_value(spark, data_dir):
+    train = training_records(spark, os.path.join(data_dir, "sf0.001"))
+    for counting in ("distinct", "both"):
+        plan = plan_of(split_counts(train, RECORD_FEATURES, [0.0] * 30, counting=counting))
+        keys = re.findall(r"hashpartitioning\((.*?), \d+\)", plan)
+        assert [re.findall(r"[a-z_]+(?=#)", k) for k in keys] == [["feature_idx"], ["feature_idx", "right", "value"]]
+        assert "struct(value" not in plan
+
+
 def test_scan_is_pruned_and_filter_pushed(spark, data_dir):
     base = os.path.join(data_dir, "sf0.001")
     plan = plan_of(statistics.class_counts_job(spark, base))

@@ -48,3 +48,18 @@ def test_negative_zero_is_one_value(spark):
     df = spark.createDataFrame([(0.0, 1), (-0.0, 1), (5.0, 0)], "x double, label int")
     row = split_counts(df, ["x"], [1.0], counting="distinct").first()
     assert (row.left_pos, row.left_neg, row.right_pos, row.right_neg) == (1, 0, 0, 1)
+
+
+@pytest.mark.parametrize("counting", ["distinct", "both"])
+def test_values_of_both_classes_missing_values_and_odd_labels(spark, counting):
+    rows = [("a", 1.0, 1), ("a", 1.0, 0), ("a", 1.0, 0), ("a", 7.0, 1), ("a", float("nan"), 0), ("a", None, 1), ("a", 2.0, None), ("a", 3.0, 2)]
+    rows += [("b", None, 0), ("c", 9.0, None), (None, 1.0, 1)]
+    df = spark.createDataFrame(rows, "site string, x double, label int")
+    thresholds = spark.createDataFrame([(s, [5.0]) for s in "abc"] + [(None, [5.0])], "site string, thresholds array<double>")
+    found = split_counts(df, ["x"], thresholds, ["site"], counting)
+    if counting == "both":
+        by_rows = found.where("counting = 'rows'").drop("counting")
+        assert {tuple(r) for r in by_rows.collect()} == {("a", 0, 1, 2, 1, 1, 2, 3), ("b", 0, 0, 0, 0, 0, 0, 0), ("c", 0, 0, 0, 0, 0, 0, 0)}
+        found = found.where("counting = 'distinct'").drop("counting")
+    parents = {"distinct": {"a": (3, 3), "b": (0, 1)}, "both": {"a": (2, 3), "b": (0, 0)}}[counting]
+    assert {tuple(r) for r in found.collect()} == {("a", 0, 1, 1, 1, 1, *parents["a"]), ("b", 0, 0, 0, 0, 0, *parents["b"]), ("c", 0, 0, 0, 0, 0, 0, 0)}

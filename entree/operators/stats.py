top_gain_features_by_site: join rows with the thresholds of their site in place

Symptom: the query shuffled 335 MB for 0.05 GB of records, 75 MB of it before any counting.
Evidence: the planner can't foresee that the thresholds are one row per site, so it planned a sort-merge join and shuffled all training rows by site; a site with many rows would land in one task.
Fix: the thresholds are read first. Up to 300,000 of them (10,000 sites of 30) are broadcast; a longer table is joined as before. per_site_best_split uses the same join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 793 -> 542 s, shuffle 4.08 -> 2.90 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.89 GB, longest task 26 -> 12 s, peak JVM execution memory of a task 118 -> 101 MB; at 6 GB of input CPU 2976 -> 2376 s, shuffle 21.55 -> 14.21 GB, spill 0.00 -> 0.00 GB, read 5.33 -> 5.33 GB, longest task 41 -> 20 s, peak JVM execution memory of a task 403 -> 369 MB; with hot keys, at 1 GB of input CPU 670 -> 563 s, shuffle 4.08 -> 2.90 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.89 GB, longest task 22 -> 12 s, peak JVM execution memory of a task 118 -> 101 MB.

@@ -29,6 +29,9 @@ from entree.operators.features import Features, balanced, resolve_features
 COUNTING_MODES = ("distinct", "rows")
 COUNT_COLUMNS = ["left_pos", "left_neg", "right_pos", "right_neg"]
 
+# Most thresholds, over all groups and features, that are sent to every executor (2.4 MB).
+MAX_BROADCAST_THRESHOLDS = 300000
+
 
 def _check_counting(counting: str) -> None:
     if counting not in COUNTING_MODES:
@@ -52,6 +55,21 @@ def threshold_table(df: DataFrame, features, by: Sequence[str] = (), n_features:
     return grouped.select(*by, "n", mins.alias("min_values"), maxs.alias("max_values"), mids.alias("thresholds"))
 
 
+def joinable_thresholds(thresholds: DataFrame, by: Sequence[str], n_features: int) -> DataFrame:
+    """``*by, thresholds`` of a :func:`threshold_table`, broadcast to the rows if the groups are few.
+
+    The planner can't foresee how few groups an aggregate gives, and would shuffle all rows by group to join them. So
+    the groups are read first, up to a fixed number. Beyond it the table stays distributed.
+    """
+    thresholds = thresholds.select(*by, "thresholds")
+    most = MAX_BROADCAST_THRESHOLDS // max(n_features, 1)
+    # As an Arrow table, the groups come back as a local table; a list of rows would start Python on the executors.
+    groups = thresholds.limit(most + 1).toArrow()
+    if groups.num_rows > most:
+        return thresholds
+    return F.broadcast(thresholds.sparkSession.createDataFrame(groups, thresholds.schema))
+
+
 def midrange_thresholds(df: DataFrame, features, by: Sequence[str] = (), n_features: int | None = None) -> DataFrame:
     """Per feature (and group): ``min_value``, ``max_value`` and ``threshold = (min + max) / 2``.
 
@@ -335,7 +353,7 @@ def root_candidates(
     """
     feats = resolve_features(df, features, n_features)
     if by:
-        thresholds = threshold_table(df, feats, by)
+        thresholds = joinable_thresholds(threshold_table(df, feats, by), by, feats.size)
     else:
         thresholds = collect_thresholds(df, feats)
     counts = split_counts(df, feats, thresholds, by, counting, label)
